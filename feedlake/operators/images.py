@@ -28,16 +28,6 @@ from pyspark.sql import types as T
 from feedlake.functions.common import is_unsafe_label
 from feedlake.operators.links import IMAGE_SUFFIX, image_path
 
-FETCH_RESULT = T.StructType([
-    T.StructField("target", T.StringType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("id_increment", T.LongType()),
-    T.StructField("link", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("error", T.StringType()),
-    T.StructField("content", T.BinaryType()),
-])
-
 DEFAULT_SCHEMES = ("http", "https")
 
 
@@ -99,7 +89,7 @@ def make_fetcher(allowed_schemes=DEFAULT_SCHEMES, timeout: float = 10.0, retries
                 last_request = time.monotonic()
                 s, e, c = _fetch_one(link, timeout, retries, max_bytes)
                 status.append(s); error.append(e); content.append(c)
-            out = pdf[["target", "id", "id_increment", "link"]].copy()
+            out = pdf.copy()
             out["status"] = status
             out["error"] = error
             out["content"] = content
@@ -108,14 +98,23 @@ def make_fetcher(allowed_schemes=DEFAULT_SCHEMES, timeout: float = 10.0, retries
     return fetch
 
 
+_STATUS_FIELDS = [
+    T.StructField("status", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+]
+
+
 def fetch_images(links: DataFrame, allowed_schemes=DEFAULT_SCHEMES, partitions: int | None = None,
-                 **fetch_options) -> DataFrame:
+                 carry: tuple[str, ...] = (), **fetch_options) -> DataFrame:
     """One status row per input link: ``ok`` with the bytes, ``http_error``,
-    ``failed`` or ``rejected`` (unsafe label or scheme)."""
-    src = links.select("target", "id", "id_increment", "link")
+    ``failed`` or ``rejected`` (unsafe label or scheme).  ``carry`` names
+    extra input columns passed through unchanged."""
+    src = links.select("target", "id", "id_increment", "link", *carry)
     if partitions:
         src = src.repartition(partitions)
-    return src.mapInPandas(make_fetcher(allowed_schemes, **fetch_options), FETCH_RESULT)
+    schema = T.StructType(src.schema.fields + _STATUS_FIELDS)
+    return src.mapInPandas(make_fetcher(allowed_schemes, **fetch_options), schema)
 
 
 # ---------------------------------------------------------------- file store
@@ -185,18 +184,6 @@ def write_images(stored: DataFrame, root_uri: str, display_root: str | None = No
                        "n_bytes", "md5")
 
 
-STORE_RESULT = T.StructType([
-    T.StructField("target", T.StringType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("id_increment", T.LongType()),
-    T.StructField("link", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("error", T.StringType()),
-    T.StructField("content", T.BinaryType()),
-])
-
-
 def make_fetch_and_store(root_uri: str, display_root: str | None = None, suffix: str = IMAGE_SUFFIX,
                          allowed_schemes=DEFAULT_SCHEMES, **fetch_options):
     """One pass per task: fetch each link, then write the bytes of every ``ok``
@@ -227,17 +214,20 @@ def make_fetch_and_store(root_uri: str, display_root: str | None = None, suffix:
                 paths.append(f"{shown}/{rel}")
             out = out.copy()
             out["path"] = paths
-            yield out[[f.name for f in STORE_RESULT.fields]]
+            yield out
 
     return run
 
 
 def fetch_and_store(links: DataFrame, root_uri: str, display_root: str | None = None,
                     suffix: str = IMAGE_SUFFIX, allowed_schemes=DEFAULT_SCHEMES,
-                    partitions: int | None = None, **fetch_options) -> DataFrame:
-    """Fetch every link and store the ``ok`` ones as files; one status row per link."""
-    src = links.select("target", "id", "id_increment", "link")
+                    partitions: int | None = None, carry: tuple[str, ...] = (), **fetch_options) -> DataFrame:
+    """Fetch every link and store the ``ok`` ones as files; one status row per
+    link with the stored-images columns (plus ``carry`` columns)."""
+    src = links.select("target", "id", "id_increment", "link", *carry)
     if partitions:
         src = src.repartition(partitions)
-    return src.mapInPandas(
-        make_fetch_and_store(root_uri, display_root, suffix, allowed_schemes, **fetch_options), STORE_RESULT)
+    schema = T.StructType(src.schema.fields + _STATUS_FIELDS + [T.StructField("path", T.StringType())])
+    out = src.mapInPandas(
+        make_fetch_and_store(root_uri, display_root, suffix, allowed_schemes, **fetch_options), schema)
+    return out.select("target", "id", "id_increment", "link", "path", "status", "error", "content", *carry)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.operators import cdc
 from feedlake.sources.tables import read_table
+from feedlake.streaming.links import extract_links
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +72,10 @@ def created_rows(spark: SparkSession, root: str, rejects_path: str | None = None
 def change_op_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per topic and operation, tombstones and unreadable values included."""
     return cdc.change_op_counts(_records(spark, root))
+
+
+def inserted_links(spark: SparkSession, root: str) -> DataFrame:
+    """Which images do newly inserted posts refer to: one link row per photo
+    of every inserted posts row on the change topic (no files written)."""
+    links, _ = extract_links(_records(spark, root))
+    return links

@@ -46,18 +46,20 @@ def round_pages(pages: DataFrame, order: DataFrame, round_no: int) -> DataFrame:
     return pages.join(chosen, ["domain", "snapshot_id"], "left_semi")
 
 
-def stored_columns(post: Column, item: Column, is_original: Column, target: Column) -> list[Column]:
-    """The posts table's columns (without the insert id) for one stored row."""
+def stored_columns(post: Column, item: Column, is_original: Column, target: Column,
+                   attachments: Column | None = None) -> list[Column]:
+    """The posts table's columns (without the insert id) for one stored row.
+    ``attachments`` defaults to the post's chosen photos as stored text."""
     key = F.when(is_original, F.lit("")).otherwise(post_ops.repost_key(item))
+    if attachments is None:
+        attachments = post_ops.attachments_text(post, target)
     return [
         target.alias("target"),
         F.col("domain"),
         post["id"].alias("id"), post["from_id"].alias("from_id"), post["owner_id"].alias("owner_id"),
         post["date"].alias("date"),
-        *[F.coalesce(post[f], F.lit("")).alias(f) for f in post_ops.TEXT_FIELDS[:2]],
-        F.coalesce(post["post_type"], F.lit("")).alias("post_type"),
-        F.coalesce(post["text"], F.lit("")).alias("text"),
-        post_ops.attachments_text(post, target).alias("attachments"),
+        *post_ops.text_columns(post),
+        attachments.alias("attachments"),
         F.coalesce(post["post_source"], F.lit("")).alias("post_source"),
         key.alias("repost_post_id_from"),
         *post_ops.engagement_columns(post),

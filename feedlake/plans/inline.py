@@ -1,0 +1,83 @@
+"""Single mode: download photos while crawling.
+
+Instead of queueing links for the image stream, a round fetches every photo
+of the rows it is about to store, writes each file under the local layout
+``data/images/<label>/img_<id>.jpg``, records that path in the stored
+attachments text, and rejects a post whose download failed (a failed row is
+never stored half-done).
+
+The fetch is the partitioned ``mapInPandas`` of
+:mod:`feedlake.operators.images`; regrouping a post's photos is a grouped
+``collect_list`` keyed by the stored row, bounded by the photos of one post.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedlake import schemas
+from feedlake.functions import pyliteral
+from feedlake.operators import crawl as ops
+from feedlake.operators import images as image_ops
+from feedlake.operators import posts as post_ops
+from feedlake.plans.crawl import round_frames
+from feedlake.plans.crawl_round import round_pages, snapshot_order, stored_columns
+from feedlake.sources.tables import read_table
+
+ROW_KEYS = ["domain", "snapshot_id", "phase", "pos", "sub"]
+
+# Folder layout of single-mode downloads (relative to the working folder).
+LOCAL_ROOT = "data/images"
+
+
+def round_rows_with_photos(spark: SparkSession, root: str, round_no: int = 1) -> DataFrame:
+    """The rows round ``round_no`` would store, before attachments are
+    encoded: keys, ``target``, the stored ``post`` struct, ``item`` and the
+    kept ``photos`` (``id, date, link``)."""
+    pages = read_table(spark, root, "wall_pages")
+    frames = round_frames(read_table(spark, root, "communities"),
+                          round_pages(pages, snapshot_order(pages), round_no), item_schema=schemas.WALL_POST)
+    rows = ops.expand_for_storage(ops.combine_pages(frames.new, frames.backfill))
+    rows = rows.join(frames.cursors.select("domain", F.col("type").alias("target")), "domain")
+    post = F.when(F.col("sub") == 0, F.col("item.copy_history")[0]).otherwise(
+        F.col("item").dropFields("copy_history"))
+    return rows.select(*ROW_KEYS, "target", "item", post.alias("post"),
+                       post_ops.photo_entries(post).alias("photos"))
+
+
+def inline_download(rows: DataFrame, files_root: str, display_root: str = LOCAL_ROOT,
+                    allowed_schemes=image_ops.DEFAULT_SCHEMES, partitions: int | None = None,
+                    **fetch_options) -> tuple[DataFrame, DataFrame]:
+    """Fetch every photo of ``rows`` (see :func:`round_rows_with_photos`),
+    store the files and return ``(stored rows, rejected rows)``.
+
+    Stored rows carry the row keys and the posts table's columns except the
+    insert id, with attachments paths pointing at the downloaded files.
+    Rejected rows are the keys of rows with a failed download, and why.
+    """
+    row_key = F.to_json(F.struct(*ROW_KEYS))
+    keyed = rows.withColumn("row_key", row_key)
+    photos = keyed.select("row_key", "target", F.posexplode("photos").alias("idx", "p")).select(
+        "row_key", "idx", "target", F.col("p.id").alias("id"), F.col("p.date").alias("date"),
+        F.col("p.link").alias("link"), F.lit(None).cast("long").alias("id_increment"))
+    fetched = image_ops.fetch_and_store(photos, files_root, display_root, suffix="",
+                                        allowed_schemes=allowed_schemes, partitions=partitions,
+                                        carry=("row_key", "idx", "date"), **fetch_options)
+    # Fetch once: the results feed both the regrouping and the rejects.
+    fetched = fetched.checkpoint(eager=True)
+    failed = (fetched.where(F.col("status") != "ok")
+              .groupBy("row_key").agg(F.first(F.concat_ws(": ", "status", "error")).alias("reason")))
+    regrouped = (fetched.where(F.col("status") == "ok")
+                 .groupBy("row_key")
+                 .agg(F.array_sort(F.collect_list(F.struct("idx", "id", "date", "link", "path"))).alias("got")))
+    kept = keyed.join(failed, "row_key", "left_anti").join(regrouped, "row_key", "left")
+    got = F.coalesce(F.col("got"), F.array().cast(
+        "array<struct<idx:int,id:bigint,date:bigint,link:string,path:string>>"))
+    entries = F.transform(got, lambda e: F.struct(e["id"].alias("id"), e["date"].alias("date"),
+                                             e["link"].alias("link"), e["path"].alias("path")))
+    text = F.when(F.col("post.attachments").isNull(), F.lit("")).otherwise(pyliteral.encode(entries))
+    cols = stored_columns(F.col("post"), F.col("item"), F.col("sub") == 0, F.col("target"), attachments=text)
+    stored = kept.select(*ROW_KEYS, *cols)
+    rejected = keyed.join(failed, "row_key").select(*ROW_KEYS, "reason")
+    return stored, rejected

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake import schemas
+from feedlake.functions.common import n_elements
 
 PAGE_KEYS = ["domain", "snapshot_id", "offset", "count", "fetched_at"]
 POSITION_KEYS = ["domain", "snapshot_id", "pos"]
@@ -120,5 +121,36 @@ def scan_wall(pages: DataFrame) -> DataFrame:
         item["id"].alias("id"), item["from_id"].alias("from_id"),
         item["owner_id"].alias("owner_id"), item["date"].alias("date"),
         F.coalesce(item["is_pinned"] == 1, F.lit(False)).alias("is_pinned"),
-        F.coalesce(F.size(item["copy_history"]), F.lit(0)).cast("int").alias("n_history"),
+        n_elements(item["copy_history"]).cast("int").alias("n_history"),
     )
+
+
+# DuckDB form of the wall positions, for checking the jobs against SQL over
+# the same tables: ``wall(domain, snapshot_id, pos, item JSON)``.
+WALL_POSITIONS_CTE = """
+wall_usable AS (
+  SELECT domain, snapshot_id, "offset" AS page_offset, "count" AS page_count, fetched_at, body,
+         json_extract(body, '$.response.items') AS items
+  FROM wall_pages
+  WHERE json_valid(body) AND json_type(json_extract(body, '$.response.items')) = 'ARRAY'
+),
+wall_items AS (
+  SELECT domain, snapshot_id, page_offset, page_count, fetched_at, body,
+         unnest(json_extract(items, '$[*]')) AS item,
+         unnest(generate_series(0, CAST(json_array_length(items) AS BIGINT) - 1)) AS i
+  FROM wall_usable
+),
+wall_ranked AS (
+  SELECT *, CAST(page_offset + i AS INTEGER) AS pos,
+         row_number() OVER (PARTITION BY domain, snapshot_id, page_offset + i
+                            ORDER BY fetched_at DESC, page_count DESC, body) AS rn
+  FROM wall_items
+),
+wall AS (SELECT domain, snapshot_id, pos, item FROM wall_ranked WHERE rn = 1)
+"""
+
+
+def sql_int(json_expr: str, path: str) -> str:
+    """DuckDB: an integer member of a JSON value, NULL when missing or not an integer."""
+    return (f"(CASE WHEN json_type({json_expr}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN CAST(json_extract({json_expr}, '{path}') AS BIGINT) END)")
