@@ -79,3 +79,74 @@ def inserted_links(spark: SparkSession, root: str) -> DataFrame:
     of every inserted posts row on the change topic (no files written)."""
     links, _ = extract_links(_records(spark, root))
     return links
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB over the same tables (views named after them).
+
+DECODE_RECORDS_SQL = """
+SELECT decode(key) AS key_text, decode(value) AS value_text, topic, "partition", "offset" FROM change_records
+"""
+
+DROP_TOMBSTONES_SQL = """
+SELECT * FROM change_records WHERE value IS NOT NULL AND decode(value) <> 'null'
+"""
+
+ROUTE_TOPICS_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN len(string_split(topic, '.')) >= 3 THEN string_split(topic, '.')[3] END AS table_name
+FROM change_records WHERE topic = 'dbserver1.public.posts'
+"""
+
+DISTINCT_TOPICS_SQL = "SELECT topic, count(*) AS n_records FROM change_records GROUP BY topic"
+
+CHANGE_OP_COUNTS_SQL = """
+SELECT topic, op, count(*) AS n_records, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM (
+  SELECT topic, "timestamp",
+         CASE WHEN value IS NULL OR decode(value) = 'null' THEN 'tombstone'
+              WHEN NOT json_valid(decode(value)) THEN 'unreadable'
+              ELSE coalesce(json_extract_string(decode(value), '$.payload.op'), 'unreadable') END AS op
+  FROM change_records)
+GROUP BY topic, op
+"""
+
+_AFTER_INT = "(CASE WHEN json_type(v, '$.payload.after.{0}') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(v, '$.payload.after.{0}') AS BIGINT) END) AS {0}"
+_AFTER_TEXT = "json_extract_string(v, '$.payload.after.{0}') AS {0}"
+_AFTER_NUM = "TRY_CAST(json_extract(v, '$.payload.after.{0}') AS DOUBLE) AS {0}"
+
+CREATED_ROWS_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_AFTER_INT.format('id_increment')}, {_AFTER_TEXT.format('target')}, {_AFTER_TEXT.format('domain')},
+       {_AFTER_INT.format('id')}, {_AFTER_INT.format('from_id')}, {_AFTER_INT.format('owner_id')},
+       {_AFTER_INT.format('date')}, {_AFTER_TEXT.format('marked_as_ads')}, {_AFTER_TEXT.format('is_favorite')},
+       {_AFTER_TEXT.format('post_type')}, {_AFTER_TEXT.format('text')}, {_AFTER_TEXT.format('attachments')},
+       {_AFTER_TEXT.format('post_source')}, {_AFTER_TEXT.format('repost_post_id_from')},
+       {_AFTER_NUM.format('likes_count')}, {_AFTER_NUM.format('views_count')},
+       {_AFTER_NUM.format('reposts_count')}, {_AFTER_NUM.format('comments_count')}
+FROM (SELECT *, decode(value) AS v FROM change_records
+      WHERE topic = 'dbserver1.public.posts' AND value IS NOT NULL AND decode(value) <> 'null')
+WHERE json_valid(v) AND json_extract_string(v, '$.payload.op') = 'c'
+  AND json_type(v, '$.payload.after') = 'OBJECT'
+"""
+
+DECODE_CHANGES_SQL = """
+SELECT topic, "partition", "offset",
+       json_extract_string(v, '$.payload.op') AS op,
+       CAST(json_extract(v, '$.payload.ts_ms') AS BIGINT) AS ts_ms,
+       keyed AS has_key,
+       CASE WHEN keyed THEN CAST(json_extract(k, '$.payload.id_increment') AS BIGINT) END AS key_id_increment,
+       CASE WHEN k IS NOT NULL AND NOT keyed THEN k END AS key_text,
+       CAST(json_extract(v, '$.payload.before.id_increment') AS BIGINT) AS before_id_increment,
+       CAST(json_extract(v, '$.payload.after.id_increment') AS BIGINT) AS after_id_increment,
+       json_extract_string(v, '$.payload.after.domain') AS after_domain,
+       TRY_CAST(json_extract(v, '$.payload.after.likes_count') AS DOUBLE) AS after_likes_count,
+       TRY_CAST(json_extract(v, '$.payload.after.comments_count') AS DOUBLE) AS after_comments_count
+FROM (
+  SELECT *, decode(value) AS v, decode(key) AS k,
+         coalesce(json_valid(decode(key)) AND json_type(decode(key)) = 'OBJECT'
+                  AND json_type(decode(key), '$.schema') NOT IN ('NULL'), false) AS keyed
+  FROM change_records
+  WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+    AND json_type(decode(value), '$.payload') = 'OBJECT')
+"""

@@ -130,3 +130,110 @@ def assign_post_ids(spark: SparkSession, root: str) -> DataFrame:
     stored_max = read_table(spark, root, "posts").select(F.max("id_increment")).scalar()
     return ops.assign_post_ids(rows, stored_max).select(
         *ops.SNAPSHOT_KEYS, "phase", "pos", "sub", "id", "id_increment")
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB over the same tables (views named after them).  The take-while is
+# written here with a running window, independently of the aggregate form
+# the job uses.
+
+ACTIVE_GROUPS_SQL = "SELECT * FROM communities WHERE allow"
+
+CRAWL_MODE_SQL = """
+SELECT domain, "offset", last_post_timestamp,
+       CASE WHEN coalesce("offset", 0) > 0 AND last_post_timestamp IS NOT NULL
+            THEN 'incremental' ELSE 'bootstrap' END AS mode
+FROM communities
+"""
+
+SCAN_GROUPS_SQL = 'SELECT domain, "offset", type, allow, last_post_timestamp FROM communities'
+
+_ROUND_CTE = wall.WALL_POSITIONS_CTE + f""",
+cur AS (
+  SELECT domain, any_value("offset") AS "offset", any_value(type) AS type, any_value(allow) AS allow,
+         any_value(last_post_timestamp) AS last_post_timestamp
+  FROM (SELECT DISTINCT * FROM communities) GROUP BY domain HAVING count(*) = 1
+),
+active AS (
+  SELECT domain, CAST(coalesce("offset", 0) AS INTEGER) AS offset0, last_post_timestamp, type,
+         coalesce("offset", 0) > 0 AND last_post_timestamp IS NOT NULL AS incremental
+  FROM cur WHERE allow
+),
+pos AS (
+  SELECT domain, snapshot_id, pos, {wall.sql_int('item', '$.id')} AS id, {wall.sql_int('item', '$.date')} AS date,
+         coalesce(json_array_length(json_extract(item, '$.copy_history')), 0) > 0 AS has_history,
+         {wall.sql_int('item', '$.copy_history[0].date')} AS orig_date
+  FROM wall
+),
+head AS (
+  SELECT domain, snapshot_id, d1 > d0 AS pinned, CASE WHEN d1 > d0 THEN 1 ELSE 0 END AS start_pos,
+         greatest(d0, d1) AS head_ts
+  FROM (SELECT domain, snapshot_id, max(CASE WHEN pos = 0 THEN date END) AS d0,
+               max(CASE WHEN pos = 1 THEN date END) AS d1
+        FROM pos WHERE pos < 2 GROUP BY domain, snapshot_id)
+  WHERE d0 IS NOT NULL AND d1 IS NOT NULL
+),
+eligible AS (
+  SELECT h.domain, h.snapshot_id, h.start_pos, h.head_ts, a.last_post_timestamp
+  FROM head h JOIN active a ON h.domain = a.domain
+  WHERE a.incremental AND h.head_ts > a.last_post_timestamp
+),
+walk AS (
+  SELECT p.*, p.pos - e.start_pos AS k,
+         row_number() OVER (PARTITION BY p.domain, p.snapshot_id ORDER BY p.pos) - 1 AS rk,
+         sum(CASE WHEN p.date IS NULL OR p.date <= e.last_post_timestamp THEN 1 ELSE 0 END)
+           OVER (PARTITION BY p.domain, p.snapshot_id ORDER BY p.pos ROWS UNBOUNDED PRECEDING) AS fails
+  FROM pos p JOIN eligible e ON p.domain = e.domain AND p.snapshot_id = e.snapshot_id
+  WHERE p.pos >= e.start_pos
+),
+new AS (SELECT domain, snapshot_id, pos, id, date, has_history, orig_date FROM walk WHERE k = rk AND fails = 0),
+snaps AS (
+  SELECT s.domain, s.snapshot_id, a.offset0, a.incremental
+  FROM (SELECT DISTINCT domain, snapshot_id FROM pos) s JOIN active a ON s.domain = a.domain
+),
+shift AS (
+  SELECT s.domain, s.snapshot_id, s.offset0 AS "offset",
+         CAST(count(n.pos) AS INTEGER) AS n_new,
+         CAST(count(n.pos) + count(CASE WHEN n.has_history THEN 1 END) AS INTEGER) AS n_new_compat
+  FROM snaps s LEFT JOIN new n ON s.domain = n.domain AND s.snapshot_id = n.snapshot_id
+  GROUP BY s.domain, s.snapshot_id, s.offset0
+),
+backfill AS (
+  SELECT p.domain, p.snapshot_id, p.pos, p.id, p.date
+  FROM pos p JOIN shift s ON p.domain = s.domain AND p.snapshot_id = s.snapshot_id
+  WHERE p.pos >= s."offset" + s.n_new AND p.pos < s."offset" + s.n_new + 5
+)
+"""
+
+WALL_HEAD_SQL = "WITH " + _ROUND_CTE + "SELECT domain, snapshot_id, pinned, start_pos, head_ts FROM head"
+
+GROUPS_WITH_NEW_POSTS_SQL = "WITH " + _ROUND_CTE + """
+SELECT domain, snapshot_id, start_pos, head_ts, last_post_timestamp FROM eligible
+"""
+
+NEW_POSTS_SQL = "WITH " + _ROUND_CTE + "SELECT domain, snapshot_id, pos, id, date FROM new"
+
+SHIFT_OFFSETS_SQL = "WITH " + _ROUND_CTE + """
+SELECT domain, snapshot_id, "offset", n_new, CAST("offset" + n_new AS INTEGER) AS shifted_offset FROM shift
+"""
+
+SHIFT_OFFSETS_COMPAT_SQL = "WITH " + _ROUND_CTE + """
+SELECT domain, snapshot_id, "offset", n_new_compat AS n_new,
+       CAST("offset" + n_new_compat AS INTEGER) AS shifted_offset FROM shift
+"""
+
+BACKFILL_PAGE_SQL = "WITH " + _ROUND_CTE + "SELECT domain, snapshot_id, pos, id, date FROM backfill"
+
+INITIAL_HIGH_WATER_SQL = "WITH " + _ROUND_CTE + """
+SELECT domain, snapshot_id, max(d) AS high_water FROM (
+  SELECT p.domain, p.snapshot_id, unnest([p.date, p.orig_date]) AS d
+  FROM pos p JOIN active a ON p.domain = a.domain
+  WHERE NOT a.incremental AND p.pos >= a.offset0 AND p.pos < a.offset0 + 5)
+GROUP BY domain, snapshot_id HAVING max(d) IS NOT NULL
+"""
+
+COMBINE_PAGES_SQL = "WITH " + _ROUND_CTE + """
+SELECT domain, snapshot_id, 'new' AS phase, pos, id, date FROM new
+UNION ALL
+SELECT domain, snapshot_id, 'backfill' AS phase, pos, id, date FROM backfill
+"""

@@ -23,6 +23,8 @@ def _norm(value, json_text: bool = False):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
+    if isinstance(value, dt.date):
+        return value.isoformat()
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value).hex()
     if hasattr(value, "item") and not isinstance(value, (str, list, dict)):
@@ -43,6 +45,11 @@ def rows_of(pdf: pd.DataFrame, columns: list[str], json_columns=()) -> Counter:
     return out
 
 
+def sql_frame(con, sql: str) -> pd.DataFrame:
+    """Run reference SQL, keeping DATE values as dates."""
+    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+
+
 def assert_same_rows(spark_df, ref: pd.DataFrame, json_columns=(), max_show: int = 8) -> None:
     columns = list(spark_df.columns)
     assert list(ref.columns) == columns, f"columns differ: {columns} vs {list(ref.columns)}"
