@@ -76,3 +76,33 @@ def cut_lineage(df, eager: bool = True):
     """Materialise ``df`` into the shared checkpoint folder (reliable checkpoint)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Zip this package into the checkpoint folder and add it to every
+    executor's Python path (what ``--py-files`` does at submit time).  Needed
+    by the jobs that run Python on executors (image fetch and store, text
+    normalisation) when the package is not installed there."""
+    import io
+    import zipfile
+    from pathlib import Path
+
+    from pyarrow import fs
+
+    pkg = Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(pkg.rglob("*.py")):
+            zf.write(f, f"{pkg.name}/{f.relative_to(pkg)}")
+    target = f"{scratch_path(spark, 'code')}/{pkg.name}.zip"
+    uri = target
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    if "://" not in uri:
+        uri = "file://" + uri
+    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    return target
