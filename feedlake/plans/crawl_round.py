@@ -94,11 +94,19 @@ def cursor_updates(frames, backfill: DataFrame) -> DataFrame:
                     last_ts.cast("long").alias("last_post_timestamp"))
 
 
-def run_round(spark: SparkSession, pages: DataFrame, cursor_store: sink.CursorStore, posts_path: str,
-              round_id: str, stored_max: Column, batch: int = ops.DEFAULT_BATCH) -> tuple[DataFrame, int]:
+def run_round(spark: SparkSession, root: str, pages: DataFrame, cursor_store: sink.CursorStore,
+              posts_path: str, batch: int = ops.DEFAULT_BATCH) -> tuple[DataFrame, int]:
     """Run one round over ``pages`` (one snapshot per domain).  Returns the
-    rows written for the round and the number of cursors that moved."""
-    cursor_table = cursor_store.read()
+    rows written for the round and the number of cursors that moved.
+
+    The round id is the cursor version the round starts from: a round that
+    failed before publishing its cursors is rerun under the same id and
+    replaces its rows; a later round gets a new id.
+    """
+    version = cursor_store.versions()[-1]
+    round_id = f"from-v{version:09d}"
+    stored_max = _stored_max(spark, root, posts_path, round_id)
+    cursor_table = cursor_store.read(version)
     frames = round_frames(cursor_table, pages, item_schema=schemas.WALL_POST, batch=batch)
     rows = round_rows(frames.new, frames.backfill, frames.cursors, stored_max)
     sink.append_posts(rows.drop("snapshot_id", "phase", "pos", "sub"), posts_path, round_id)
@@ -126,9 +134,9 @@ def _prepare(spark: SparkSession, root: str, target: str | None):
     return store, posts_path
 
 
-def _stored_max(spark: SparkSession, root: str, posts_path: str) -> Column:
+def _stored_max(spark: SparkSession, root: str, posts_path: str, round_id: str) -> Column:
     given = read_table(spark, root, "posts").select("id_increment")
-    ours = sink.read_posts(spark, posts_path).select("id_increment")
+    ours = sink.read_posts(spark, posts_path, except_round=round_id).select("id_increment")
     return given.unionByName(ours).select(F.max("id_increment")).scalar()
 
 
@@ -138,7 +146,7 @@ def crawl_round(spark: SparkSession, root: str, target: str | None = None, round
     store, posts_path = _prepare(spark, root, target)
     pages = read_table(spark, root, "wall_pages")
     chosen = round_pages(pages, snapshot_order(pages), round_no)
-    rows, _ = run_round(spark, chosen, store, posts_path, f"r{round_no}", _stored_max(spark, root, posts_path))
+    rows, _ = run_round(spark, root, chosen, store, posts_path)
     return rows
 
 
@@ -152,8 +160,7 @@ def crawl_catchup(spark: SparkSession, root: str, target: str | None = None, max
     if max_rounds is not None:
         last = min(last, max_rounds)
     for r in range(1, last + 1):
-        _, moved = run_round(spark, round_pages(pages, order, r), store, posts_path, f"r{r}",
-                             _stored_max(spark, root, posts_path))
+        _, moved = run_round(spark, root, round_pages(pages, order, r), store, posts_path)
         if not moved:
             break
     return store.read()

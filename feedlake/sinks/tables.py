@@ -123,10 +123,14 @@ def posts_round_path(posts_path: str, round_id: str) -> str:
     return f"{posts_path.rstrip('/')}/round_id={round_id}"
 
 
-def read_posts(spark: SparkSession, posts_path: str) -> DataFrame:
+def read_posts(spark: SparkSession, posts_path: str, except_round: str | None = None) -> DataFrame:
+    """The posts table; ``except_round`` leaves one round out (a rerun of
+    that round must not see its own earlier attempt)."""
     cols = [f.name for f in schemas.POSTS.fields]
-    return spark.read.schema(schemas.POSTS).option("basePath", posts_path).parquet(
-        posts_path.rstrip("/") + "/round_id=*").select(cols)
+    df = spark.read.option("basePath", posts_path).parquet(posts_path.rstrip("/") + "/round_id=*")
+    if except_round is not None:
+        df = df.where(F.col("round_id").cast("string") != except_round)
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.POSTS.fields])
 
 
 def init_tables(spark: SparkSession, seed: DataFrame, cursor_path: str, posts_path: str) -> DataFrame:
