@@ -80,10 +80,22 @@ def _member_text(v: Column, member: str) -> Column:
 
 
 def envelope(text: Column) -> tuple[Column, Column]:
-    """``(schema, payload)`` members of an envelope as canonical JSON text."""
+    """``(schema, payload)`` members of an envelope as canonical JSON text
+    (NULL for text that does not parse, is not an object or lacks them)."""
     v = F.try_parse_json(text)
-    obj = F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
-    return _member_text(obj, "schema"), _member_text(obj, "payload")
+    return _member_text(v, "schema"), _member_text(v, "payload")
+
+
+def raw_member(text: Column, member: str) -> Column:
+    """A member of a JSON object as the reader writes it back (compact, member
+    order kept); NULL when the text does not parse or lacks the member.
+    Cheaper than canonical text: canonicalise after reducing to distinct values."""
+    return F.get_json_object(text, f"$.{member}")
+
+
+def is_readable(text: Column) -> Column:
+    """True when the text parses as a JSON object or array."""
+    return F.json_object_keys(text).isNotNull() | F.json_array_length(text).isNotNull()
 
 
 def split_envelope(records: DataFrame) -> DataFrame:
@@ -108,12 +120,18 @@ def distinct_topics(records: DataFrame) -> DataFrame:
 
 
 def topic_schemas(records: DataFrame) -> DataFrame:
-    """Distinct (key schema, value schema) pairs per topic."""
-    ks, _ = envelope(utf8_text(F.col("key")))
-    vs, _ = envelope(utf8_text(F.col("value")))
-    s = records.select("topic", ks.alias("key_schema"), vs.alias("value_schema"), "timestamp")
-    return (s.groupBy("topic", "key_schema", "value_schema")
-            .agg(F.count(F.lit(1)).alias("n_records"), F.min("timestamp").alias("first_timestamp"))
+    """Distinct (key schema, value schema) pairs per topic.
+
+    Records are first grouped by the schemas' raw text (cheap, partial
+    aggregation); only the few distinct texts are then canonicalised and
+    regrouped, so equal schemas written differently still meet."""
+    s = records.select("topic", raw_member(utf8_text(F.col("key")), "schema").alias("k"),
+                       raw_member(utf8_text(F.col("value")), "schema").alias("v"), "timestamp")
+    raw = s.groupBy("topic", "k", "v").agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("t"))
+    canon = raw.select("topic", F.to_json(F.try_parse_json("k")).alias("key_schema"),
+                       F.to_json(F.try_parse_json("v")).alias("value_schema"), "n", "t")
+    return (canon.groupBy("topic", "key_schema", "value_schema")
+            .agg(F.sum("n").alias("n_records"), F.min("t").alias("first_timestamp"))
             .select("topic", "key_schema", "value_schema", F.col("key_schema").isNotNull().alias("has_key"),
                     "n_records", "first_timestamp"))
 
@@ -121,8 +139,7 @@ def topic_schemas(records: DataFrame) -> DataFrame:
 def change_op_counts(records: DataFrame) -> DataFrame:
     """Records per topic and operation; tombstones and unreadable values are
     their own operations."""
-    v = F.try_parse_json(utf8_text(F.col("value")))
-    op = F.try_variant_get(v, "$.payload.op", "string")
+    op = F.get_json_object(utf8_text(F.col("value")), "$.payload.op")
     kind = (F.when(is_tombstone(F.col("value")), F.lit("tombstone"))
             .when(op.isNull(), F.lit("unreadable")).otherwise(op))
     return (records.select("topic", kind.alias("op"), "timestamp")
@@ -136,10 +153,12 @@ def change_op_counts(records: DataFrame) -> DataFrame:
 def schema_versions(records: DataFrame) -> DataFrame:
     """``(topic, version, schema)``: distinct value schemas per topic numbered
     1, 2, ... by first appearance in (timestamp, partition, offset) order."""
-    vs, _ = envelope(utf8_text(F.col("value")))
-    s = (records.select("topic", vs.alias("schema"), F.struct("timestamp", "partition", "offset").alias("at"))
-         .where(F.col("schema").isNotNull()))
-    first = s.groupBy("topic", "schema").agg(F.min("at").alias("first_at"))
+    s = (records.select("topic", raw_member(utf8_text(F.col("value")), "schema").alias("raw"),
+                        F.struct("timestamp", "partition", "offset").alias("at"))
+         .where(F.col("raw").isNotNull()))
+    per_text = s.groupBy("topic", "raw").agg(F.min("at").alias("first_at"))
+    first = (per_text.select("topic", F.to_json(F.try_parse_json("raw")).alias("schema"), "first_at")
+             .groupBy("topic", "schema").agg(F.min("first_at").alias("first_at")))
     w = Window.partitionBy("topic").orderBy("first_at")
     return first.select("topic", F.row_number().over(w).cast("int").alias("version"), "schema")
 
@@ -178,10 +197,11 @@ def schema_fields(versions: DataFrame, compat: bool = False) -> DataFrame:
 def merged_payload_schemas(fields: DataFrame, max_versions: int = MAX_VERSIONS) -> dict[str, T.StructType]:
     """Per topic, the union of all its versions' payload fields as a Spark
     schema.  Only the small field table is collected."""
-    n = fields.select("topic", "version").distinct().count()
-    if n > max_versions:
-        raise ValueError(f"{n} schema versions exceed the limit of {max_versions}")
-    rows = fields.orderBy("topic", "version", "parent", "ordinal").collect()
+    # Field rows are few per version; the limit bounds what reaches the driver.
+    rows = fields.orderBy("topic", "version", "parent", "ordinal").limit(max_versions * 500 + 1).collect()
+    n = len({(r.topic, r.version) for r in rows})
+    if n > max_versions or len(rows) > max_versions * 500:
+        raise ValueError(f"more than {max_versions} schema versions (or fields) to decode")
     per_topic: dict[str, dict] = {}
     for r in rows:
         top = per_topic.setdefault(r.topic, {})
@@ -294,7 +314,7 @@ def created_rows(records: DataFrame, payload_schemas: dict[str, T.StructType] |
     Rejects are the records whose value is not readable JSON.
     """
     on_topic = drop_tombstones(records.where(F.col("topic") == topic))
-    readable = F.try_parse_json(utf8_text(F.col("value"))).isNotNull()
+    readable = is_readable(utf8_text(F.col("value")))
     rejects = on_topic.where(~readable).select(*RECORD_KEYS, "timestamp", utf8_text(F.col("value")).alias("value_text"))
     good = on_topic.where(readable)
     if payload_schemas is None:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from feedlake import schemas
 from feedlake.operators import crawl as ops
+from feedlake.session import materialize
 from feedlake.sources import wall
 from feedlake.sources.tables import read_table, scan_groups as select_cursor_columns
 
@@ -37,8 +38,15 @@ class RoundFrames:
 
 def round_frames(communities: DataFrame, pages: DataFrame,
                  item_schema: T.StructType = DECISION_FIELDS,
-                 batch: int = ops.DEFAULT_BATCH, compat: bool = False) -> RoundFrames:
+                 batch: int = ops.DEFAULT_BATCH, compat: bool = False,
+                 materialize_positions: bool = True) -> RoundFrames:
+    """All intermediate tables of one round.  The resolved wall positions feed
+    the head probe, the take-while, the snapshot list and the backfill page;
+    by default they are written once to the checkpoint folder so the pages are
+    parsed once (this runs a Spark job)."""
     positions = wall.wall_positions(pages, item_schema)
+    if materialize_positions:
+        positions = materialize(positions, "positions")
     cursors = ops.crawl_cursors(communities)
     head = ops.wall_head(positions)
     eligible = ops.groups_with_new_posts(head, cursors)

@@ -60,7 +60,6 @@ def link_replay(spark: SparkSession, root: str, target: str | None = None) -> Da
     """Rebuild the posts table's link folder from the retained change topic."""
     target = target or scratch_path(spark, "replay")
     records = read_table(spark, root, "change_records")
-    replay_links(records, f"{target}/links", f"{target}/rejects")
     return replay_links(records, f"{target}/links", f"{target}/rejects")
 
 

@@ -106,3 +106,18 @@ def ship_package(spark: SparkSession) -> str:
         out.write(buf.getvalue())
     spark.sparkContext.addPyFile(target)
     return target
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a Parquet table below the checkpoint folder and return
+    a DataFrame reading it back.
+
+    Used where one expensive intermediate (parsed wall positions) feeds
+    several branches of a plan: the branches then read a columnar table with
+    only the columns they need instead of each re-parsing the source, and
+    the lineage is cut at a table that survives executor loss.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -149,12 +149,21 @@ def init_tables(spark: SparkSession, seed: DataFrame, cursor_path: str, posts_pa
 
 
 def append_posts(rows: DataFrame, posts_path: str, round_id: str) -> bool:
-    """Append a round's rows under its round id.  An empty batch writes
-    nothing; writing a round id again replaces that round's rows."""
-    if rows.isEmpty():
-        return False
+    """Append a round's rows under its round id; writing a round id again
+    replaces that round's rows.  Returns False, and leaves no folder behind,
+    when the batch is empty.
+
+    The rows are written first and the written folder is then checked, so the
+    (possibly expensive) input is evaluated once.
+    """
+    spark = rows.sparkSession
+    folder = posts_round_path(posts_path, round_id)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.POSTS.fields]
-    rows.select(cols).write.mode("overwrite").parquet(posts_round_path(posts_path, round_id))
+    rows.select(cols).write.mode("overwrite").parquet(folder)
+    if spark.read.schema(schemas.POSTS).parquet(folder).limit(1).count() == 0:
+        filesystem, base = _fs(folder)
+        filesystem.delete_dir(base)
+        return False
     return True
 
 

@@ -13,6 +13,7 @@ and released afterwards.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +47,21 @@ def extract_links(records: DataFrame, topic: str = cdc.POSTS_TOPIC, ops=("c",))
     return links, rejects.unionByName(bad)
 
 
+def _write_outputs(records: DataFrame, links_root: str, rejects_root: str, topic: str, batch_id) -> None:
+    """Decode once (persisted while both outputs are written), then write the
+    links and the rejects of one batch."""
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        links, rejects = extract_links(records, topic)
+        write_links(links, links_root, topic, batch_id)
+        rejects.write.mode("overwrite").parquet(f"{links_folder(rejects_root, topic)}/batch_id={batch_id}")
+    finally:
+        records.unpersist()
+
+
 def make_batch_writer(links_root: str, rejects_root: str, topic: str = cdc.POSTS_TOPIC):
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            links, rejects = extract_links(batch, topic)
-            write_links(links, links_root, topic, batch_id)
-            rejects.write.mode("overwrite").parquet(f"{links_folder(rejects_root, topic)}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        _write_outputs(batch, links_root, rejects_root, topic, batch_id)
     return process
 
 
@@ -87,11 +94,15 @@ def replay_links(records: DataFrame, links_root: str, rejects_root: str,
                  topic: str = cdc.POSTS_TOPIC) -> DataFrame:
     """Rebuild a table's link folder from the retained topic in one batch,
     replacing the folder as a whole.  Returns the folder's rows."""
-    links, rejects = extract_links(records, topic)
     folder = links_folder(links_root, topic)
-    links.withColumn("batch_id", F.lit(0)).write.mode("overwrite").partitionBy("batch_id").parquet(folder)
-    rejects.withColumn("batch_id", F.lit(0)).write.mode("overwrite").partitionBy("batch_id").parquet(
-        links_folder(rejects_root, topic))
+    records = records.where(F.col("topic") == topic).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        links, rejects = extract_links(records, topic)
+        links.withColumn("batch_id", F.lit(0)).write.mode("overwrite").partitionBy("batch_id").parquet(folder)
+        rejects.withColumn("batch_id", F.lit(0)).write.mode("overwrite").partitionBy("batch_id").parquet(
+            links_folder(rejects_root, topic))
+    finally:
+        records.unpersist()
     return read_links(records.sparkSession, links_root, folder.rsplit("/", 1)[1])
 
 
