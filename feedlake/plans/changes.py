@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.operators import cdc
+from feedlake.session import scratch_path
 from feedlake.sources.tables import read_table
 from feedlake.streaming.links import extract_links
 
@@ -61,11 +62,11 @@ def decode_changes(spark: SparkSession, root: str) -> DataFrame:
 def created_rows(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
     """Inserted posts rows from the change topic, flattened.
 
-    When ``rejects_path`` is given, unreadable values are appended there.
+    Unreadable values are appended to ``rejects_path`` (default: a new
+    folder below the checkpoint folder).
     """
     rows, rejects = cdc.created_rows(_records(spark, root))
-    if rejects_path:
-        rejects.write.mode("append").parquet(rejects_path)
+    rejects.write.mode("append").parquet(rejects_path or scratch_path(spark, "change-rejects"))
     return rows
 
 

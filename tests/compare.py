@@ -47,7 +47,7 @@ def rows_of(pdf: pd.DataFrame, columns: list[str], json_columns=()) -> Counter:
 
 def sql_frame(con, sql: str) -> pd.DataFrame:
     """Run reference SQL, keeping DATE values as dates."""
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def assert_same_rows(spark_df, ref: pd.DataFrame, json_columns=(), max_show: int = 8) -> None:
