@@ -21,6 +21,8 @@ import urllib.error
 import urllib.request
 import uuid
 
+import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,6 +92,8 @@ def make_fetcher(allowed_schemes=DEFAULT_SCHEMES, timeout: float = 10.0, retries
                 s, e, c = _fetch_one(link, timeout, retries, max_bytes)
                 status.append(s); error.append(e); content.append(c)
             out = pdf.copy()
+            for col in ("id", "id_increment"):
+                out[col] = out[col].astype("Int64")
             out["status"] = status
             out["error"] = error
             out["content"] = content
@@ -198,7 +202,8 @@ def make_fetch_and_store(root_uri: str, display_root: str | None = None, suffix:
         for out in fetch(batches):
             paths = []
             for target, pid, status, content in zip(out["target"], out["id"], out["status"], out["content"]):
-                if status != "ok" or content is None:
+                if status != "ok" or content is None or pd.isna(pid):
+                    # Nothing fetched, or no photo id to name the file by.
                     paths.append(None)
                     continue
                 rel = f"{target}{suffix}/img_{int(pid)}.jpg"
