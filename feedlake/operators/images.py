@@ -58,45 +58,48 @@ def _fetch_one(link: str, timeout: float, retries: int, max_bytes: int) -> tuple
     return "failed", last, None
 
 
+def _is_unsafe(target) -> bool:
+    return target is None or "/" in target or "\\" in target or ".." in target
+
+
 def make_fetcher(allowed_schemes=DEFAULT_SCHEMES, timeout: float = 10.0, retries: int = 2,
                  pause: float = 0.2, max_bytes: int = 20 * 1024 * 1024):
-    """A ``mapInPandas`` function turning link rows into fetch results."""
+    """A ``mapInPandas`` function turning link rows into fetch results.
+
+    Each task keeps at least ``pause`` seconds between its network requests;
+    ``data:`` links are decoded in place.
+    """
     allowed = tuple(s.lower() for s in allowed_schemes)
+    last_request = [0.0]
+
+    def one(target, link) -> tuple[str, str | None, bytes | None]:
+        if _is_unsafe(target):
+            return "rejected", "unsafe label", None
+        if link is None:
+            return "rejected", "no link", None
+        scheme = link.split(":", 1)[0].lower() if ":" in link else ""
+        if scheme not in allowed:
+            return "rejected", f"scheme not allowed: {scheme or 'none'}", None
+        if scheme == "data":
+            try:
+                return "ok", None, _decode_data_url(link)
+            except ValueError as exc:
+                return "failed", f"bad data link: {exc}", None
+        wait = pause - (time.monotonic() - last_request[0])
+        if wait > 0:
+            time.sleep(wait)
+        last_request[0] = time.monotonic()
+        return _fetch_one(link, timeout, retries, max_bytes)
 
     def fetch(batches):
-        last_request = 0.0
         for pdf in batches:
-            status, error, content = [], [], []
-            for target, link in zip(pdf["target"], pdf["link"]):
-                if target is None or "/" in target or "\\" in target or ".." in target:
-                    status.append("rejected"); error.append("unsafe label"); content.append(None)
-                    continue
-                if link is None:
-                    status.append("rejected"); error.append("no link"); content.append(None)
-                    continue
-                scheme = link.split(":", 1)[0].lower() if ":" in link else ""
-                if scheme not in allowed:
-                    status.append("rejected"); error.append(f"scheme not allowed: {scheme or 'none'}")
-                    content.append(None)
-                    continue
-                if scheme == "data":
-                    try:
-                        content.append(_decode_data_url(link)); status.append("ok"); error.append(None)
-                    except Exception as exc:
-                        content.append(None); status.append("failed"); error.append(f"bad data link: {exc}")
-                    continue
-                wait = pause - (time.monotonic() - last_request)
-                if wait > 0:
-                    time.sleep(wait)
-                last_request = time.monotonic()
-                s, e, c = _fetch_one(link, timeout, retries, max_bytes)
-                status.append(s); error.append(e); content.append(c)
+            results = [one(t, l) for t, l in zip(pdf["target"], pdf["link"])]
             out = pdf.copy()
             for col in ("id", "id_increment"):
                 out[col] = out[col].astype("Int64")
-            out["status"] = status
-            out["error"] = error
-            out["content"] = content
+            out["status"] = [r[0] for r in results]
+            out["error"] = [r[1] for r in results]
+            out["content"] = [r[2] for r in results]
             yield out
 
     return fetch
