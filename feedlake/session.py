@@ -9,6 +9,7 @@ as tests do.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,8 +52,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from the running context (``spark.checkpoint.dir`` or an earlier
-    ``setCheckpointDir``).  Raises when the cluster names none, because a
-    machine-local fallback would break as soon as an executor is lost.
+    ``setCheckpointDir``).  In local mode a new temporary folder is used when
+    none is set; on a cluster it raises, because a machine-local folder would
+    break as soon as an executor is lost.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
@@ -60,6 +62,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if found:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir()
+    if not found and spark.sparkContext.master.startswith("local"):
+        # One machine: its disk is the shared disk.  A new folder per session.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for "
