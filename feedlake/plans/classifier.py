@@ -2,8 +2,10 @@
 
 The labelled image dataset inherits each photo's label from the community
 that posted it, so a text model helps find posts whose community label is
-wrong for them.  Training is a Spark ML pipeline (tokens, hashed term
-frequencies, IDF, logistic regression), distributed like any other job.  Text
+wrong for them.  Training is a Spark ML pipeline (word and word-pair tokens,
+hashed term counts, multinomial naive Bayes): one aggregation pass over the
+training rows, whose integer counts make the model independent of row order
+and partitioning.  Text
 is compared after Unicode NFC and lower-casing, so composed and decomposed
 letters and case do not matter; that normalisation is a small vectorised
 pandas UDF because Spark SQL has no Unicode normaliser.
@@ -20,8 +22,8 @@ import unicodedata
 
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,16 +51,14 @@ def labelled_posts(posts: DataFrame) -> DataFrame:
         ((F.col("id_increment") % HOLDOUT_MODULUS) == 0).alias("held_out"))
 
 
-def build_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def build_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
     tokens = RegexTokenizer(inputCol="norm_text", outputCol="tokens", pattern=r"[^\p{L}\p{N}#]+",
                             gaps=True, toLowercase=False, minTokenLength=1)
     bigrams = NGram(n=2, inputCol="tokens", outputCol="bigrams")
     both = SQLTransformer(statement="SELECT *, concat(tokens, bigrams) AS terms FROM __THIS__")
-    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=1)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
-                            elasticNetParam=0.0)
-    return Pipeline(stages=[tokens, bigrams, both, tf, idf, lr])
+    tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features)
+    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=smoothing)
+    return Pipeline(stages=[tokens, bigrams, both, tf, nb])
 
 
 def train(posts: DataFrame, model_path: str) -> PipelineModel:
