@@ -23,11 +23,20 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024,
+                           minimum: int = 200) -> int:
+    """Shuffle partitions for a job reading ``input_bytes``: about one per
+    ``target_bytes`` of input, so no reducer has to hold more than that;
+    adaptive execution coalesces the small ones at run time."""
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "feedlake",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
