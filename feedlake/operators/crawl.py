@@ -96,6 +96,18 @@ def wall_head(positions: DataFrame) -> DataFrame:
                     F.greatest("d0", "d1").alias("head_ts"))
 
 
+def cursor_lag(head: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Per active community: its newest snapshot with a head, that head's date,
+    the saved timestamp, how many seconds the cursor trails and whether the
+    community has unseen posts."""
+    latest = head.groupBy("domain").agg(F.max_by(F.struct("snapshot_id", "head_ts"), "snapshot_id").alias("h"))
+    j = latest.join(cursors.select("domain", "last_post_timestamp"), "domain")
+    lag = F.col("h.head_ts") - F.col("last_post_timestamp")
+    behind = F.col("last_post_timestamp").isNull() | (F.col("h.head_ts") > F.col("last_post_timestamp"))
+    return j.select("domain", F.col("h.snapshot_id").alias("snapshot_id"), F.col("h.head_ts").alias("head_ts"),
+                    "last_post_timestamp", lag.alias("lag_seconds"), behind.alias("behind"))
+
+
 def groups_with_new_posts(head: DataFrame, cursors: DataFrame) -> DataFrame:
     """Snapshots of active incremental communities whose head is strictly newer
     than the saved timestamp."""

@@ -83,6 +83,13 @@ def wall_head(spark: SparkSession, root: str) -> DataFrame:
     return ops.wall_head(positions)
 
 
+def cursor_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far each active community's cursor trails its newest stored snapshot."""
+    positions = wall.wall_positions(read_table(spark, root, "wall_pages"), schemas.post_fields("date"))
+    cursors = ops.crawl_cursors(read_table(spark, root, "communities"))
+    return ops.cursor_lag(ops.wall_head(positions), cursors)
+
+
 def groups_with_new_posts(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots of active incremental communities with posts newer than the cursor."""
     return _frames(spark, root, item_schema=schemas.post_fields("date")).eligible
@@ -240,6 +247,15 @@ SELECT domain, snapshot_id, max(d) AS high_water FROM (
 GROUP BY domain, snapshot_id HAVING max(d) IS NOT NULL
 """
 
+CURSOR_LAG_SQL = "WITH " + _ROUND_CTE + """
+SELECT h.domain, h.snapshot_id, h.head_ts, a.last_post_timestamp,
+       h.head_ts - a.last_post_timestamp AS lag_seconds,
+       a.last_post_timestamp IS NULL OR h.head_ts > a.last_post_timestamp AS behind
+FROM (SELECT domain, max(snapshot_id) AS snapshot_id FROM head GROUP BY domain) l
+JOIN head h ON h.domain = l.domain AND h.snapshot_id = l.snapshot_id
+JOIN active a ON a.domain = h.domain
+"""
+
 COMBINE_PAGES_SQL = "WITH " + _ROUND_CTE + """
 SELECT domain, snapshot_id, 'new' AS phase, pos, id, date FROM new
 UNION ALL

@@ -20,6 +20,7 @@ CASES = [
     (crawl.backfill_page, crawl.BACKFILL_PAGE_SQL),
     (crawl.initial_high_water, crawl.INITIAL_HIGH_WATER_SQL),
     (crawl.combine_pages, crawl.COMBINE_PAGES_SQL),
+    (crawl.cursor_lag, crawl.CURSOR_LAG_SQL),
 ]
 
 
