@@ -188,7 +188,7 @@ def bootstrap_page(positions: DataFrame, cursors: DataFrame, batch: int = DEFAUL
 def high_water(page: DataFrame) -> DataFrame:
     """Largest date of a page's posts and their originals, per snapshot;
     snapshots without any date give no row."""
-    orig = F.col("item.copy_history")[0]["date"]
+    orig = F.get(F.col("item.copy_history"), 0)["date"]
     dates = page.select(*SNAPSHOT_KEYS, F.greatest(F.col("item.date"), orig).alias("d"))
     return (dates.groupBy(*SNAPSHOT_KEYS).agg(F.max("d").alias("high_water"))
             .where(F.col("high_water").isNotNull()))

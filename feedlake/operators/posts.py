@@ -71,7 +71,7 @@ def repost_key(item: Column) -> Column:
     """For a repost: the original's id followed by its author id, without
     separator; '' for other posts.  Ambiguous for positive authors, so it is
     a label, never a join key."""
-    first = item["copy_history"][0]
+    first = F.get(item["copy_history"], 0)
     has = F.coalesce(F.size(item["copy_history"]) > 0, F.lit(False))
     return F.when(has, F.concat(decimal_text(first["id"]), decimal_text(first["from_id"]))).otherwise(F.lit(""))
 
@@ -85,7 +85,7 @@ def expand_reposts(positions: DataFrame) -> DataFrame:
     the repost itself; other posts stay one row.  All rows keep the wall
     position of the reposting community."""
     item = F.col("item")
-    first = item["copy_history"][0]
+    first = F.get(item["copy_history"], 0)
     has = F.coalesce(F.size(item["copy_history"]) > 0, F.lit(False))
 
     def row(kind: str, post: Column, key: Column) -> Column:

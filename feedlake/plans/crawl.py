@@ -139,7 +139,7 @@ def assign_post_ids(spark: SparkSession, root: str) -> DataFrame:
     """Insert ids for every row a round would store, after the stored maximum."""
     f = _frames(spark, root)
     rows = ops.expand_for_storage(ops.combine_pages(f.new, f.backfill))
-    post = F.when(F.col("sub") == 0, F.col("item.copy_history")[0]["id"]).otherwise(F.col("item.id"))
+    post = F.when(F.col("sub") == 0, F.get(F.col("item.copy_history"), 0)["id"]).otherwise(F.col("item.id"))
     rows = rows.select(*ops.SNAPSHOT_KEYS, F.col("phase").cast("int").alias("phase"), "pos",
                        F.col("sub").cast("int").alias("sub"), post.alias("id"))
     stored_max = read_table(spark, root, "posts").select(F.max("id_increment")).scalar()

@@ -71,7 +71,7 @@ def round_rows(new: DataFrame, backfill: DataFrame, cursors: DataFrame, stored_m
     rows = ops.expand_for_storage(ops.combine_pages(new, backfill))
     rows = rows.join(cursors.select("domain", F.col("type").alias("target")), "domain")
     is_original = F.col("sub") == 0
-    post = F.when(is_original, F.col("item.copy_history")[0]).otherwise(
+    post = F.when(is_original, F.get(F.col("item.copy_history"), 0)).otherwise(
         F.col("item").dropFields("copy_history"))
     cols = stored_columns(post, F.col("item"), is_original, F.col("target"))
     flat = rows.select("snapshot_id", "phase", "pos", "sub", *cols)

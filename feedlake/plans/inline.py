@@ -40,7 +40,7 @@ def round_rows_with_photos(spark: SparkSession, root: str, round_no: int = 1) ->
                           round_pages(pages, snapshot_order(pages), round_no), item_schema=schemas.WALL_POST)
     rows = ops.expand_for_storage(ops.combine_pages(frames.new, frames.backfill))
     rows = rows.join(frames.cursors.select("domain", F.col("type").alias("target")), "domain")
-    post = F.when(F.col("sub") == 0, F.col("item.copy_history")[0]).otherwise(
+    post = F.when(F.col("sub") == 0, F.get(F.col("item.copy_history"), 0)).otherwise(
         F.col("item").dropFields("copy_history"))
     return rows.select(*ROW_KEYS, "target", "item", post.alias("post"),
                        post_ops.photo_entries(post).alias("photos"))
