@@ -110,3 +110,39 @@ def test_crawl_round_stores_the_assigned_rows(spark):
 def test_crawl_catchup_keeps_every_cursor_row(spark):
     final = crawl_round.crawl_catchup(spark, SMALL, max_rounds=3)
     assert final.count() == read_table(spark, SMALL, "communities").count()
+
+
+def test_replayed_link_batch_adds_nothing(spark):
+    from feedlake.streaming.links import make_batch_writer
+    target = scratch_path(spark, "t-replay")
+    batch = read_table(spark, SMALL, "change_records")
+    process = make_batch_writer(f"{target}/links", f"{target}/rejects")
+    process(batch, 0)
+    once = rows(sink.read_links(spark, f"{target}/links"))
+    process(batch, 0)
+    assert rows(sink.read_links(spark, f"{target}/links")) == once
+    assert once == rows(changes.inserted_links(spark, SMALL))
+
+
+def test_replayed_image_batch_adds_nothing(spark):
+    from feedlake.streaming.images import make_batch_writer, read_store
+    target = scratch_path(spark, "t-img")
+    # Made-up queued links for the test: data links, a disallowed scheme and an unsafe label.
+    links = spark.createDataFrame(
+        [(1, "photo", "d", 0, 10, "data:,img-10"), (2, "photo", "d", 0, 10, "data:,img-10b"),
+         (3, "painting", "d", 0, 11, "ftp://x.example/11.jpg"), (4, "../etc", "d", 0, 12, "data:,img-12")],
+        "id_increment long, target string, domain string, timestamp long, id long, link string")
+    process = make_batch_writer(None, f"{target}/store", f"{target}/files", "/data/images", ("data",), None)
+    process(links, 0)
+    first = rows(read_store(spark, f"{target}/store"))
+    process(links, 0)
+    assert rows(read_store(spark, f"{target}/store")) == first
+    got = {(r.target, r.id): (r.status, r.id_increment, r.content) for r in read_store(spark, f"{target}/store").collect()}
+    assert got == {("photo", 10): ("ok", 2, b"img-10b"), ("painting", 11): ("rejected", 3, None),
+                   ("../etc", 12): ("rejected", 4, None)}
+    # A later batch with the same links skips the stored photo and retries the others.
+    process(links, 1)
+    later = Counter((r.target, r.id, r.status) for r in read_store(spark, f"{target}/store").collect())
+    assert later == Counter({("photo", 10, "ok"): 1, ("painting", 11, "rejected"): 2, ("../etc", 12, "rejected"): 2})
+    with open(f"{local(target)}/files/photo_2/img_10.jpg", "rb") as fh:
+        assert fh.read() == b"img-10b"
