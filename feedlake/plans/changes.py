@@ -125,10 +125,9 @@ SELECT topic, "partition", "offset",
        {_AFTER_TEXT.format('post_source')}, {_AFTER_TEXT.format('repost_post_id_from')},
        {_AFTER_NUM.format('likes_count')}, {_AFTER_NUM.format('views_count')},
        {_AFTER_NUM.format('reposts_count')}, {_AFTER_NUM.format('comments_count')}
-FROM (SELECT *, decode(value) AS v FROM change_records
+FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS v FROM change_records
       WHERE topic = 'dbserver1.public.posts' AND value IS NOT NULL AND decode(value) <> 'null')
-WHERE json_valid(v) AND json_extract_string(v, '$.payload.op') = 'c'
-  AND json_type(v, '$.payload.after') = 'OBJECT'
+WHERE json_extract_string(v, '$.payload.op') = 'c' AND json_type(v, '$.payload.after') = 'OBJECT'
 """
 
 DECODE_CHANGES_SQL = """
@@ -136,7 +135,7 @@ SELECT topic, "partition", "offset",
        json_extract_string(v, '$.payload.op') AS op,
        CAST(json_extract(v, '$.payload.ts_ms') AS BIGINT) AS ts_ms,
        keyed AS has_key,
-       CASE WHEN keyed THEN CAST(json_extract(k, '$.payload.id_increment') AS BIGINT) END AS key_id_increment,
+       CASE WHEN keyed THEN CAST(json_extract(kj, '$.payload.id_increment') AS BIGINT) END AS key_id_increment,
        CASE WHEN k IS NOT NULL AND NOT keyed THEN k END AS key_text,
        CAST(json_extract(v, '$.payload.before.id_increment') AS BIGINT) AS before_id_increment,
        CAST(json_extract(v, '$.payload.after.id_increment') AS BIGINT) AS after_id_increment,
@@ -144,10 +143,9 @@ SELECT topic, "partition", "offset",
        TRY_CAST(json_extract(v, '$.payload.after.likes_count') AS DOUBLE) AS after_likes_count,
        TRY_CAST(json_extract(v, '$.payload.after.comments_count') AS DOUBLE) AS after_comments_count
 FROM (
-  SELECT *, decode(value) AS v, decode(key) AS k,
-         coalesce(json_valid(decode(key)) AND json_type(decode(key)) = 'OBJECT'
-                  AND json_type(decode(key), '$.schema') NOT IN ('NULL'), false) AS keyed
-  FROM change_records
-  WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
-    AND json_type(decode(value), '$.payload') = 'OBJECT')
+  SELECT *, coalesce(json_type(kj) = 'OBJECT' AND json_type(kj, '$.schema') NOT IN ('NULL'), false) AS keyed
+  FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS v, decode(key) AS k,
+               CASE WHEN json_valid(decode(key)) THEN decode(key) END AS kj
+        FROM change_records)
+  WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.payload') = 'OBJECT')
 """

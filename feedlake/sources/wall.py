@@ -129,10 +129,11 @@ def scan_wall(pages: DataFrame) -> DataFrame:
 # the same tables: ``wall(domain, snapshot_id, pos, item JSON)``.
 WALL_POSITIONS_CTE = """
 wall_usable AS (
-  SELECT domain, snapshot_id, "offset" AS page_offset, "count" AS page_count, fetched_at, body,
-         json_extract(body, '$.response.items') AS items
-  FROM wall_pages
-  WHERE json_valid(body) AND json_type(json_extract(body, '$.response.items')) = 'ARRAY'
+  SELECT * FROM (
+    SELECT domain, snapshot_id, "offset" AS page_offset, "count" AS page_count, fetched_at, body,
+           CASE WHEN json_valid(body) THEN json_extract(body, '$.response.items') END AS items
+    FROM wall_pages)
+  WHERE json_type(items) = 'ARRAY'
 ),
 wall_items AS (
   SELECT domain, snapshot_id, page_offset, page_count, fetched_at, body,
