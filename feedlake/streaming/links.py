@@ -32,9 +32,8 @@ def extract_links(records: DataFrame, topic: str = cdc.POSTS_TOPIC, ops=("c",))
     """``(links, rejects)`` for one batch of change records.  Runs a small job
     to discover the batch's schema versions."""
     rows, bad_values = cdc.created_rows(records, ops=ops, topic=topic)
-    entries, malformed = pyliteral.decode(F.col("attachments"))
-    d = rows.select("topic", "partition", "offset", "id_increment", "target", "domain", "date", "attachments",
-                    entries.alias("entries"), malformed.alias("malformed"))
+    d = pyliteral.with_decoded(rows.select("topic", "partition", "offset", "id_increment", "target", "domain",
+                                           "date", "attachments"))
     links = (d.select("id_increment", "target", "domain", F.col("date").alias("timestamp"),
                       F.explode("entries").alias("e"))
              .where(F.col("e.id").isNotNull() & (F.col("e.id") != 0))
