@@ -82,7 +82,7 @@ def inserted_links(spark: SparkSession, root: str) -> DataFrame:
     return links
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------ results as SQL
 # DuckDB over the same tables (views named after them).
 
 DECODE_RECORDS_SQL = """

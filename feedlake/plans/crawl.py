@@ -147,7 +147,7 @@ def assign_post_ids(spark: SparkSession, root: str) -> DataFrame:
         *ops.SNAPSHOT_KEYS, "phase", "pos", "sub", "id", "id_increment")
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------ results as SQL
 # DuckDB over the same tables (views named after them).  The take-while is
 # written here with a running window, independently of the aggregate form
 # the job uses.

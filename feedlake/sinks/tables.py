@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from feedlake import schemas
 
 
-def _fs(uri: str):
+def filesystem_for(uri: str):
+    """``(pyarrow filesystem, path)`` for a folder URI or plain path."""
     from pyarrow import fs
     if uri.startswith("file:") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
@@ -34,7 +35,7 @@ def _fs(uri: str):
 
 def _list_dirs(uri: str) -> list[str]:
     from pyarrow import fs
-    filesystem, base = _fs(uri)
+    filesystem, base = filesystem_for(uri)
     info = filesystem.get_file_info(base)
     if info.type != fs.FileType.Directory:
         return []
@@ -44,13 +45,13 @@ def _list_dirs(uri: str) -> list[str]:
 
 def _is_complete(uri: str) -> bool:
     from pyarrow import fs
-    filesystem, base = _fs(uri)
+    filesystem, base = filesystem_for(uri)
     return filesystem.get_file_info(base.rstrip("/") + "/_SUCCESS").type == fs.FileType.File
 
 
 def exists(uri: str) -> bool:
     from pyarrow import fs
-    filesystem, base = _fs(uri)
+    filesystem, base = filesystem_for(uri)
     return filesystem.get_file_info(base).type != fs.FileType.NotFound
 
 
@@ -161,7 +162,7 @@ def append_posts(rows: DataFrame, posts_path: str, round_id: str) -> bool:
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.POSTS.fields]
     rows.select(cols).write.mode("overwrite").parquet(folder)
     if spark.read.schema(schemas.POSTS).parquet(folder).limit(1).count() == 0:
-        filesystem, base = _fs(folder)
+        filesystem, base = filesystem_for(folder)
         filesystem.delete_dir(base)
         return False
     return True

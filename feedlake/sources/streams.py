@@ -17,9 +17,9 @@ from feedlake.operators.cdc import TOPIC_PATTERN
 
 
 def _is_dir(uri: str) -> bool:
-    from feedlake.sinks.tables import _fs
+    from feedlake.sinks.tables import filesystem_for
     from pyarrow import fs
-    filesystem, base = _fs(uri)
+    filesystem, base = filesystem_for(uri)
     return filesystem.get_file_info(base).type == fs.FileType.Directory
 
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a reference result as multisets of rows."""
+"""Comparing a Spark result with an independently computed result as multisets of rows."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ def rows_of(pdf: pd.DataFrame, columns: list[str], json_columns=()) -> Counter:
 
 
 def sql_frame(con, sql: str) -> pd.DataFrame:
-    """Run reference SQL, keeping DATE values as dates."""
+    """Run a DuckDB statement of a job's result, keeping DATE values as dates."""
     return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 

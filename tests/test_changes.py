@@ -1,4 +1,4 @@
-"""Change-record jobs without reference SQL, checked against Python's json."""
+"""Change-record jobs without a SQL statement of their result, checked against Python's json."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Crawl-step jobs against their reference SQL."""
+"""Crawl-step jobs against SQL statements of their results."""
 
 from __future__ import annotations
 
