@@ -29,6 +29,7 @@ from feedlake.operators import posts as post_ops
 from feedlake.plans.crawl import round_frames
 from feedlake.session import scratch_path
 from feedlake.sinks import tables as sink
+from feedlake.sources import wall
 from feedlake.sources.tables import read_table
 
 
@@ -94,8 +95,9 @@ def cursor_updates(frames, backfill: DataFrame) -> DataFrame:
                     last_ts.cast("long").alias("last_post_timestamp"))
 
 
-def run_round(spark: SparkSession, root: str, pages: DataFrame, cursor_store: sink.CursorStore,
-              posts_path: str, batch: int = ops.DEFAULT_BATCH) -> tuple[DataFrame, int]:
+def run_round(spark: SparkSession, root: str, pages: DataFrame | None, cursor_store: sink.CursorStore,
+              posts_path: str, batch: int = ops.DEFAULT_BATCH,
+              positions: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Run one round over ``pages`` (one snapshot per domain).  Returns the
     rows written for the round and the number of cursors that moved.
 
@@ -107,7 +109,7 @@ def run_round(spark: SparkSession, root: str, pages: DataFrame, cursor_store: si
     round_id = f"from-v{version:09d}"
     stored_max = _stored_max(spark, root, posts_path, round_id)
     cursor_table = cursor_store.read(version)
-    frames = round_frames(cursor_table, pages, item_schema=schemas.WALL_POST, batch=batch)
+    frames = round_frames(cursor_table, pages, item_schema=schemas.WALL_POST, batch=batch, positions=positions)
     rows = round_rows(frames.new, frames.backfill, frames.cursors, stored_max)
     sink.append_posts(rows.drop("snapshot_id", "phase", "pos", "sub"), posts_path, round_id)
     updates = cursor_updates(frames, frames.backfill)
@@ -152,16 +154,24 @@ def crawl_round(spark: SparkSession, root: str, target: str | None = None, round
 
 def crawl_catchup(spark: SparkSession, root: str, target: str | None = None, max_rounds: int | None = None) -> DataFrame:
     """Rounds over successive snapshots until no cursor moves or the
-    snapshots run out; returns the final cursor table."""
+    snapshots run out; returns the final cursor table.
+
+    The pages of all snapshots are parsed once: resolved positions are
+    written partitioned by round number, and each round reads only its own
+    partition."""
     store, posts_path = _prepare(spark, root, target)
     pages = read_table(spark, root, "wall_pages")
-    order = snapshot_order(pages).checkpoint(eager=True)
+    order = snapshot_order(pages)
+    resolved = wall.wall_positions(pages, schemas.WALL_POST).join(order, ["domain", "snapshot_id"])
+    folder = scratch_path(spark, "positions-by-round")
+    resolved.write.partitionBy("round_no").parquet(folder)
+    by_round = spark.read.parquet(folder)
     last = order.select(F.max("round_no")).first()[0] or 0
     if max_rounds is not None:
         last = min(last, max_rounds)
     for r in range(1, last + 1):
-        _, moved = run_round(spark, root, round_pages(pages, order, r), store, posts_path)
+        positions = by_round.where(F.col("round_no") == r).drop("round_no")
+        _, moved = run_round(spark, root, None, store, posts_path, positions=positions)
         if not moved:
             break
     return store.read()
-
