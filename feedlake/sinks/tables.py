@@ -33,7 +33,8 @@ def filesystem_for(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-def _list_dirs(uri: str) -> list[str]:
+def list_dirs(uri: str) -> list[str]:
+    """Names of the sub-folders of a folder (empty when it does not exist)."""
     from pyarrow import fs
     filesystem, base = filesystem_for(uri)
     info = filesystem.get_file_info(base)
@@ -68,7 +69,7 @@ class CursorStore:
 
     def versions(self) -> list[int]:
         found = []
-        for name in _list_dirs(self.path):
+        for name in list_dirs(self.path):
             m = self._VERSION.match(name)
             if m and _is_complete(f"{self.path}/{name}"):
                 found.append(int(m.group(1)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.operators import images, links
-from feedlake.sinks.tables import exists
+from feedlake.sinks.tables import exists, list_dirs
 
 DEFAULT_TRIGGER = "15 seconds"
 
@@ -34,16 +34,46 @@ def read_store(spark: SparkSession, store_root: str, before_batch: int | None =
     return rows.select([F.col(f.name).cast(f.dataType) for f in schemas.STORED_IMAGES.fields])
 
 
+def _high_water_root(store_root: str) -> str:
+    return store_root.rstrip("/") + "_high_water"
+
+
+def previous_high_water(spark: SparkSession, store_root: str, batch_id: int,
+                        existing: DataFrame | None) -> DataFrame:
+    """Per (label, photo id) the highest insert id stored successfully before
+    ``batch_id``: the high-water table of the latest earlier batch, or the
+    existing store's when this is the first batch."""
+    root = _high_water_root(store_root)
+    earlier = []
+    for name in list_dirs(root):
+        if name.startswith("batch_id=") and int(name.split("=", 1)[1]) < batch_id:
+            earlier.append(int(name.split("=", 1)[1]))
+    if earlier:
+        return spark.read.parquet(f"{root}/batch_id={max(earlier)}")
+    if existing is None:
+        return spark.createDataFrame([], "target string, id bigint, stored_id_increment bigint")
+    return links.stored_high_water(existing)
+
+
 def make_batch_writer(existing: DataFrame | None, store_root: str, files_root: str,
                       display_root: str | None, allowed_schemes, partitions: int | None, **fetch_options):
+    """Per batch: candidates above the previous high water are fetched and
+    stored; the status rows and then the batch's high-water table (one row
+    per stored photo, not per attempt) are written under the batch id, so a
+    replayed batch starts from the same high water and rewrites the same
+    folders."""
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = read_store(spark, store_root, before_batch=batch_id)
-        stored = done if existing is None else existing.select(STORE_COLUMNS).unionByName(done)
-        todo = links.not_yet_stored(links.latest_images(batch), stored)
+        done = previous_high_water(spark, store_root, batch_id, existing)
+        todo = links.not_above_high_water(links.latest_images(batch), done)
         fetched = images.fetch_and_store(todo, files_root, display_root, allowed_schemes=allowed_schemes,
                                          partitions=partitions, **fetch_options)
-        fetched.select(STORE_COLUMNS).write.mode("overwrite").parquet(f"{store_root.rstrip('/')}/batch_id={batch_id}")
+        folder = f"{store_root.rstrip('/')}/batch_id={batch_id}"
+        fetched.select(STORE_COLUMNS).write.mode("overwrite").parquet(folder)
+        written = links.stored_high_water(spark.read.schema(schemas.STORED_IMAGES).parquet(folder))
+        merged = (done.unionByName(written).groupBy("target", "id")
+                  .agg(F.max("stored_id_increment").alias("stored_id_increment")))
+        merged.write.mode("overwrite").parquet(f"{_high_water_root(store_root)}/batch_id={batch_id}")
     return process
 
 
