@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,3 +91,18 @@ def connected_components(edges: DataFrame, in_one_task: int = EDGES_IN_ONE_TASK)
     found = cut_lineage(found)
     least = found.groupBy("component").agg(F.min("node").alias("least"))
     return found.join(least, "component").select("node", F.col("least").alias("component"))
+
+
+def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For ``n`` nodes joined by the pairs (a, b), the smallest node of each one's component."""
+    label = np.arange(n)
+    while True:
+        low = np.minimum(label[a], label[b])
+        new = label.copy()
+        np.minimum.at(new, label[a], low)
+        np.minimum.at(new, label[b], low)
+        while (new[new] != new).any():
+            new = new[new]
+        if (new[a] == new[b]).all():
+            return new
+        label = new

@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import bpe, packing, sharding
+from feedlake.llm import bpe, nearest, packing, sharding, simhash
 
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
+SIMHASH_WORDS, SIMHASH_BITS = 4, 4
+NEIGHBOURS = 20
 
 
 def tokenizer_path(name: str) -> str:
@@ -26,6 +28,10 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+
+
 def shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard and slot of every document; shards have nearly equal numbers of bytes."""
     docs = documents(spark, sf_dir).withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
@@ -48,3 +54,16 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                       F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(documents(spark, sf_dir), SIMHASH_WORDS, SIMHASH_BITS)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    rows = embeddings(spark, sf_dir).select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = nearest.nearest(rows.where(F.col("id") % 20 == 0), rows, NEIGHBOURS)
+    return found.withColumnRenamed("id", "vec_id")
