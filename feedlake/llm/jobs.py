@@ -11,12 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import bpe, nearest, packing, sharding, simhash
+from feedlake.llm import bpe, graph_index, nearest, packing, sharding, simhash
 
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
 NEIGHBOURS = 20
+LEAST_COSINE = 0.98
 
 
 def tokenizer_path(name: str) -> str:
@@ -67,3 +68,10 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = embeddings(spark, sf_dir).select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = nearest.nearest(rows.where(F.col("id") % 20 == 0), rows, NEIGHBOURS)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links of every vector to near copies with its label, and which vector of a group is kept."""
+    rows = embeddings(spark, sf_dir).select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    found = graph_index.similar_groups(rows, LEAST_COSINE).withColumnRenamed("id", "vec_id")
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

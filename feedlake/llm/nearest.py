@@ -76,16 +76,16 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     given = cut_lineage(candidates.where(usable("vector")).select("id", "vector"))
     rows, columns = -(-asked.count() // QUERIES_PER_BLOCK), -(-given.count() // CANDIDATES_PER_BLOCK)
     deal = lambda df, n: blocks(df.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(max(1, n))))
-                                .withColumn("width", F.size("vector")), ["block", "width"])
+                                .withColumn("width", F.size("vector")), ["block", "width"], ["id"])
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, n) - 1).cast("long")))
     left = deal(asked, rows).select("width", F.col("block").alias("i"), every(columns).alias("j"),
-                                    F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    right = deal(given, columns).select("width", F.col("block").alias("j"), every(rows).alias("i"), "ids", "vectors")
+                                    F.col("id").alias("query_id"), F.col("vector").alias("query"))
+    right = deal(given, columns).select("width", F.col("block").alias("j"), every(rows).alias("i"), "id", "vector")
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in range(len(batch)):
-                q, x, c, y = (batch.column(n)[tile].as_py() for n in ("query_ids", "queries", "ids", "vectors"))
+                q, x, c, y = (batch.column(n)[tile].as_py() for n in ("query_id", "query", "id", "vector"))
                 found = tile_nearest(*unpack(q, x), *unpack(c, y), k)
                 yield pa.RecordBatch.from_arrays([pa.array(f) for f in found], names=["query_id", "id", "score"])
 

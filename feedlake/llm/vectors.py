@@ -20,18 +20,18 @@ def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(vectors), -1)
 
 
-def blocks(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per block: its ``keys``, ``ids`` (longs) and ``vectors`` (doubles) as
-    bytes.  The keys must deal out ``id`` and ``vector`` so that a block fits a task."""
+def blocks(rows: DataFrame, keys: list[str], marks: list[str]) -> DataFrame:
+    """One row per block: its ``keys``, and as bytes its ``marks`` (longs) and ``vector``
+    (doubles).  The keys must deal out the rows so that a block fits a task."""
 
     def pack(key: tuple, block: pa.Table) -> pa.Table:
-        ids = block.column("id").to_numpy()
-        found = matrix(block.column("vector"))
-        return pa.table({**{k: [v.as_py()] for k, v in zip(keys, key)}, "ids": [ids.tobytes()], "vectors": [found.tobytes()]}, schema=types)
+        packed = {k: [v.as_py()] for k, v in zip(keys, key)}
+        packed |= {m: [block.column(m).to_numpy().tobytes()] for m in marks}
+        return pa.table(packed | {"vector": [matrix(block.column("vector")).tobytes()]}, schema=types)
 
-    types = pa.schema([*((k, pa.int64()) for k in keys), ("ids", pa.binary()), ("vectors", pa.binary())])
-    longs = rows.select(*(F.col(k).cast("long").alias(k) for k in keys), F.col("id").cast("long").alias("id"), "vector")
-    return longs.groupBy(*keys).applyInArrow(pack, ", ".join(f"{k} long" for k in keys) + ", ids binary, vectors binary")
+    types = pa.schema([(k, pa.int64()) for k in keys] + [(m, pa.binary()) for m in [*marks, "vector"]])
+    longs = rows.select(*(F.col(k).cast("long").alias(k) for k in [*keys, *marks]), "vector")
+    return longs.groupBy(*keys).applyInArrow(pack, ", ".join([f"{k} long" for k in keys] + [f"{m} binary" for m in [*marks, "vector"]]))
 
 
 def unpack(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
