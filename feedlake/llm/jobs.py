@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import bpe, graph_index, nearest, packing, sharding, simhash
+from feedlake.llm import bpe, graph_index, language_model, nearest, packing, sharding, simhash, toxicity
 
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
 NEIGHBOURS = 20
 LEAST_COSINE = 0.98
+TOXIC_FROM = 0.7
 
 
 def tokenizer_path(name: str) -> str:
@@ -75,3 +76,24 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = embeddings(spark, sf_dir).select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
     found = graph_index.similar_groups(rows, LEAST_COSINE).withColumnRenamed("id", "vec_id")
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document; one in seven is held out of the training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = language_model.score_texts(documents(spark, sf_dir), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def toxicity_model(docs: DataFrame, spark: SparkSession, sf_dir: str) -> toxicity.Model:
+    """Learned from two thirds of the labels; the others are held out."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1)
+    return toxicity.train(docs, labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document."""
+    docs = documents(spark, sf_dir)
+    scored = docs.select("doc_id", toxicity.score(F.col("text"), toxicity_model(docs, spark, sf_dir)).alias("score"))
+    return scored.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
