@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import bpe, graph_index, language_model, nearest, packing, sharding, simhash, toxicity
+from feedlake.llm import (bpe, disclosure, graph_index, language_model, nearest, packing, passages, sharding, simhash,
+                          toxicity)
 
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
@@ -97,3 +98,16 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity.score(F.col("text"), toxicity_model(docs, spark, sf_dir)).alias("score"))
     return scored.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Long paragraphs that occur in several documents, and which of them to remove."""
+    return passages.repeated_passages(documents(spark, sf_dir))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data of every document, and the terms that would disclose it."""
+    found = disclosure.find_disclosures(documents(spark, sf_dir))
+    count = lambda kind: F.size(F.filter("entities", lambda e: e["order"] == disclosure.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, disclosure.PATTERNS), F.sha2(disclosure.written(F.col("entities")), 256).alias("base_sha256"),
+                        disclosure.written(F.col("spans")).alias("spans"))
