@@ -42,8 +42,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens of the texts in a row, and the number of tokens of each."""
-    words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
-    found = [np.append(np.fromiter(map(xxhash.xxh64_intdigest, w), dtype=np.uint64, count=len(w)), _END) for w in words]
+    found = [np.append(np.fromiter(map(xxhash.xxh64_intdigest, (t or "").encode("utf-8", "replace").lower().split()), dtype=np.uint64), _END)
+             for t in texts]
     return (np.concatenate(found) if found else np.zeros(0, np.uint64)), np.array([len(f) for f in found], dtype=np.int64)
 
 
@@ -117,7 +117,7 @@ def count_ngrams(texts: DataFrame, parts: int, most_filter_bytes: int) -> DataFr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, _ = token_hashes(batch.column(0).to_pylist())
+            tokens = np.concatenate([token_hashes(batch.column(0).slice(i, 512).to_pylist())[0] for i in range(0, len(batch), 512)])
             for pairs, keys in ((False, tokens), (True, pair_hashes(tokens))):
                 keys, counts = _grouped(keys)
                 ends = np.searchsorted(keys >> shift if parts > 1 else np.zeros_like(keys), np.arange(parts + 1).astype(np.uint64))
