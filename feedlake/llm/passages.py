@@ -22,10 +22,11 @@ from feedlake.session import cut_lineage
 MIN_WORDS = 40
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-#: At a similarity of 0.8, 14 bands of 4 values bring together 99.9 % of the pairs.
-BANDS, ROWS = 14, 4
-#: Members of a band's bucket are compared with so many of them, chosen at random.
-LEADERS = 4
+#: At a similarity of 0.8, 9 bands of 3 values bring together 99.8 % of the pairs.
+BANDS, ROWS = 9, 3
+#: A bucket's members are compared with those of the smallest and largest hash under
+#: each mask, which is a random choice.
+MASKS = (0, 0x5A3C96E10F7B2D48)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,11 +94,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     paragraph is) and ``removed`` (false for that paragraph alone).
     """
     found = cut_lineage(paragraphs(docs))
-    distinct = found.groupBy("content").agg(F.min_by("bands", F.struct("doc_id", "start")).alias("bands"))
-    members = cut_lineage(distinct.select("content", F.explode("bands").alias("bucket")))
-    salted = lambda i: F.struct(F.xxhash64("content", F.lit(i)), F.col("content").alias("content"))
-    leaders = (members.groupBy("bucket").agg(F.count("*").alias("n"), *(F.min(salted(i)).alias(f"l{i}") for i in range(LEADERS)))
-               .where("n > 1").select("bucket", F.array(*(F.col(f"l{i}.content") for i in range(LEADERS))).alias("leaders")))
+    members = found.select("content", "bands").dropDuplicates(["content"]).select("content", F.explode("bands").alias("bucket"))
+    masked = [F.col("content").bitwiseXOR(F.lit(m)) for m in MASKS]
+    ends = [end(x).alias(f"l{i}{end.__name__}") for i, x in enumerate(masked) for end in (F.min, F.max)]
+    leaders = members.groupBy("bucket").agg(F.count("*").alias("n"), *ends).where("n > 1").select("bucket", F.array(
+        *(F.col(f"l{i}{end}").bitwiseXOR(F.lit(m)) for i, m in enumerate(MASKS) for end in ("min", "max"))).alias("leaders"))
     pairs = cut_lineage(members.join(leaders, "bucket").select("content", F.explode(F.array_distinct("leaders")).alias("leader"))
                         .where("content <> leader").select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")).distinct())
     needed = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
