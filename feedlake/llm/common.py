@@ -13,6 +13,16 @@ from feedlake.session import cut_lineage
 
 ROWS_PER_CELL = 20_000
 EDGES_IN_ONE_TASK = 200_000
+BROADCAST_ROWS = 500_000
+
+
+def join_notes(docs: DataFrame, notes: DataFrame, how: str) -> DataFrame:
+    """Join documents with a few short columns per ``doc_id``.  The notes are stored and
+    counted first: up to ``BROADCAST_ROWS`` they go to the documents, so that whole texts
+    needn't be shuffled; beyond that both sides are."""
+    notes = cut_lineage(notes)
+    small = notes.count() <= BROADCAST_ROWS
+    return docs.join(F.broadcast(notes) if small else notes, "doc_id", how)
 
 
 def number_rows(rows: DataFrame, group: str, name: str) -> DataFrame:

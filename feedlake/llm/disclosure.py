@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.common import join_notes
 from feedlake.session import cut_lineage
 
 # Leftmost, non-overlapping matches.  The conditions in front only save time: a match
@@ -139,5 +140,5 @@ def sanitise(docs: DataFrame) -> DataFrame:
         return F.struct(text.alias("text"), s["start"].alias("from"))
 
     text = F.aggregate("_spans", F.struct(F.col("text").alias("text"), F.lit(2**31 - 1).alias("from")), replace)["text"]
-    joined = docs.join(spans, "doc_id", "left")
+    joined = join_notes(docs, spans, "left")
     return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(text)).select(docs.columns)

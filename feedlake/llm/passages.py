@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import connected_components
+from feedlake.llm.common import connected_components, join_notes
 from feedlake.session import cut_lineage
 
 MIN_WORDS = 40
@@ -125,5 +125,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # From the last to the first, so that earlier positions stay right; the line break goes too.
     text = F.aggregate("_spans", F.col("text"), lambda text, s: F.concat(
         F.substring(text, F.lit(1), s["start"].cast("int")), F.substring(text, (s["end"] + 2).cast("int"), F.length(text))))
-    cut = docs.join(spans, "doc_id", "left")
+    cut = join_notes(docs, spans, "left")
     return cut.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(text)).select(docs.columns)

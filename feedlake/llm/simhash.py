@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import connected_components, local_components
+from feedlake.llm.common import connected_components, join_notes, local_components
 from feedlake.session import cut_lineage
 
 SEED = 42
@@ -127,4 +127,4 @@ def near_duplicates(docs: DataFrame, words: int, max_bits: int, doc_id: str = "d
 def drop_near_duplicates(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     """The document with the smallest id of every group, with all its columns."""
     stay = near_duplicates(docs, words, max_bits).where("doc_id = component_id").select("doc_id")
-    return docs.join(stay, "doc_id", "left_semi").select(docs.columns)
+    return join_notes(docs, stay, "left_semi").select(docs.columns)
