@@ -24,7 +24,7 @@ from feedlake.llm.transducers import MATCHES, Transducer, grammar
 MOST_TRAINING_ROWS = 20_000
 MOST_INSULTS = 20_000
 STEM_LENGTHS = (4, 5, 6)
-MOST_KNOWN_WORDS = 1_000_000
+MOST_KNOWN_WORDS = 200_000
 PUNCTUATION = ".,;:!?\"'()[]|«»¡¿…"
 CLAUSE_ENDS = (".", "!", "?", ";", ":")
 
