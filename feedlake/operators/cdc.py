@@ -6,9 +6,9 @@ value payload holds ``before``, ``after``, ``source``, ``op``, ``ts_ms`` and
 ``transaction``.  The schema travels inside every record, and a table can gain
 a column mid-stream, so decoding is done in two steps:
 
-1. :func:`schema_versions` finds the distinct embedded schemas per topic (an
-   aggregation; only the few distinct versions reach the driver, capped by
-   ``max_versions``), and :func:`schema_fields` maps each to column types;
+1. :func:`schema_versions` finds the distinct embedded schemas per topic, and
+   :func:`schema_fields` maps each to column types; the driver gets one row per
+   distinct field and type, however many versions there are;
 2. :func:`decode_payloads` parses every record once with the union of its
    topic's versions.  Fields a record's version lacks come back NULL, and two
    versions giving one field different types fail with a clear message.
@@ -49,8 +49,6 @@ WIRE_TYPES_COMPAT = {
 # Envelope members the decoder leaves out.
 METADATA_FIELDS = ("source", "transaction")
 
-MAX_VERSIONS = 1000
-
 
 class SchemaConflictError(ValueError):
     """Two versions of a topic's schema give one field different types."""
@@ -194,31 +192,30 @@ def schema_fields(versions: DataFrame, compat: bool = False) -> DataFrame:
     return both.withColumn("ordinal", (F.row_number().over(w) - 1).cast("int"))
 
 
-def merged_payload_schemas(fields: DataFrame, max_versions: int = MAX_VERSIONS) -> dict[str, T.StructType]:
+def merged_payload_schemas(fields: DataFrame, strict: bool = True) -> dict[str, T.StructType]:
     """Per topic, the union of all its versions' payload fields as a Spark
-    schema.  Only the small field table is collected."""
-    # Field rows are few per version; the limit bounds what reaches the driver.
-    rows = fields.orderBy("topic", "version", "parent", "ordinal").limit(max_versions * 500 + 1).collect()
-    n = len({(r.topic, r.version) for r in rows})
-    if n > max_versions or len(rows) > max_versions * 500:
-        raise ValueError(f"more than {max_versions} schema versions (or fields) to decode")
+    schema.  Versions are merged before anything is collected, so the driver
+    gets one row per distinct field and type, however many versions there are.
+
+    Two types for one field raise ``SchemaConflictError``; if not ``strict``, the
+    wider type is taken.
+    """
+    rows = (fields.groupBy("topic", "parent", "field", "spark_type")
+            .agg(F.min(F.struct("version", "ordinal")).alias("first"))
+            .orderBy("topic", "first", "parent", "field", "spark_type").collect())
     per_topic: dict[str, dict] = {}
     for r in rows:
         top = per_topic.setdefault(r.topic, {})
-        if r.parent == "":
-            key = (r.field,)
-            want = r.spark_type
-        else:
-            key = (r.parent, r.field)
-            want = r.spark_type
+        key = (r.field,) if r.parent == "" else (r.parent, r.field)
         seen = top.get(key)
-        if seen is not None and seen[0] != want:
-            where = ".".join(key)
-            raise SchemaConflictError(
-                f"topic {r.topic}: field {where} is {seen[0]} in version {seen[1]} "
-                f"but {want} in version {r.version}")
         if seen is None:
-            top[key] = (want, r.version)
+            top[key] = (r.spark_type, r.first.version)
+        elif strict:
+            raise SchemaConflictError(
+                f"topic {r.topic}: field {'.'.join(key)} is {seen[0]} in version {seen[1]} "
+                f"but {r.spark_type} in version {r.first.version}")
+        elif _width(r.spark_type) > _width(seen[0]):
+            top[key] = (r.spark_type, seen[1])
     out = {}
     for topic, cols in per_topic.items():
         structs: dict[str, list] = {}
@@ -241,6 +238,12 @@ def merged_payload_schemas(fields: DataFrame, max_versions: int = MAX_VERSIONS)
     return out
 
 
+def _width(name: str) -> int:
+    """Order of the types by what they can hold; text holds anything."""
+    order = ("void", "boolean", "smallint", "int", "bigint", "float", "double")
+    return order.index(name) if name in order else len(order)
+
+
 def _spark_type(name: str) -> T.DataType:
     return {"smallint": T.ShortType(), "int": T.IntegerType(), "bigint": T.LongType(),
             "boolean": T.BooleanType(), "timestamp": T.TimestampType(), "void": T.NullType(),
@@ -249,14 +252,17 @@ def _spark_type(name: str) -> T.DataType:
 
 def decode_payloads(records: DataFrame, payload_schemas: dict[str, T.StructType]) -> DataFrame:
     """Records with their parsed ``payload`` struct, each topic parsed with its
-    own merged schema; records of topics without a schema are dropped."""
-    parts = []
+    own merged schema, and the text of the schema each record carries as
+    ``declared``.  Of topics without any schema only the operation and its time
+    are read."""
+    records = records.withColumn("declared", F.get_json_object(utf8_text(F.col("value")), "$.schema"))
+    plain = records.where(~F.col("topic").isin(*payload_schemas)) if payload_schemas else records
+    parts = [plain.withColumn("payload", F.from_json(
+        utf8_text(F.col("value")), "payload STRUCT<op: STRING, ts_ms: BIGINT>")["payload"])]
     for topic, schema in sorted(payload_schemas.items()):
         body = T.StructType([T.StructField("payload", schema)])
         parts.append(records.where(F.col("topic") == topic)
                      .withColumn("payload", F.from_json(utf8_text(F.col("value")), body)["payload"]))
-    if not parts:
-        return records.withColumn("payload", F.lit(None).cast("struct<op:string>")).limit(0)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -271,11 +277,13 @@ def field_or_null(df: DataFrame, path: str, dtype: str) -> Column:
         if not isinstance(node, T.StructType) or part not in node.fieldNames():
             return F.lit(None).cast(dtype)
         node = node[part].dataType
-    return F.col(path).cast(dtype)
+    # The merged schema may know fields that this record's own schema lacks.
+    own = F.col("declared").isNull() | F.contains("declared", F.lit(f'"field":"{path.split(".")[-1]}"'))
+    return F.when(own, F.col(path).cast(dtype))
 
 
-def discover_payload_schemas(records: DataFrame, compat: bool = False) -> dict[str, T.StructType]:
-    return merged_payload_schemas(schema_fields(schema_versions(records), compat=compat))
+def discover_payload_schemas(records: DataFrame, compat: bool = False, strict: bool = True) -> dict[str, T.StructType]:
+    return merged_payload_schemas(schema_fields(schema_versions(records), compat=compat), strict)
 
 
 def decode_changes(records: DataFrame, payload_schemas: dict[str, T.StructType] | None = None) -> DataFrame:
@@ -318,7 +326,7 @@ def created_rows(records: DataFrame, payload_schemas: dict[str, T.StructType] |
     rejects = on_topic.where(~readable).select(*RECORD_KEYS, "timestamp", utf8_text(F.col("value")).alias("value_text"))
     good = on_topic.where(readable)
     if payload_schemas is None:
-        payload_schemas = discover_payload_schemas(good)
+        payload_schemas = discover_payload_schemas(good, strict=False)
     schema = {topic: payload_schemas[topic]} if topic in payload_schemas else {}
     d = decode_payloads(good, schema)
     op = field_or_null(d, "payload.op", "string")

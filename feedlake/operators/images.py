@@ -31,6 +31,8 @@ from feedlake.functions.common import is_unsafe_label
 from feedlake.operators.links import IMAGE_SUFFIX, image_path
 
 DEFAULT_SCHEMES = ("http", "https")
+READ_BYTES = 64 * 1024
+HELD_BYTES = 32 * 1024 * 1024
 
 
 def _decode_data_url(link: str) -> bytes:
@@ -40,30 +42,29 @@ def _decode_data_url(link: str) -> bytes:
     return data.encode("utf-8")
 
 
-def _fetch_one(link: str, timeout: float, retries: int, max_bytes: int) -> tuple[str, str | None, bytes | None]:
-    last = "failed"
-    for attempt in range(retries + 1):
-        try:
-            with urllib.request.urlopen(link, timeout=timeout) as resp:
-                body = resp.read(max_bytes + 1)
-            if len(body) > max_bytes:
-                return "failed", f"body larger than {max_bytes} bytes", None
-            return "ok", None, body
-        except urllib.error.HTTPError as exc:
-            return "http_error", f"HTTP {exc.code}", None
-        except Exception as exc:
-            last = f"{type(exc).__name__}: {exc}"
-            if attempt < retries:
-                time.sleep(0.5 * (attempt + 1))
-    return "failed", last, None
+def _fetch_one(link: str, timeout: float) -> tuple[str, str | None, bytes | None]:
+    """One request; ``timeout`` bounds it as a whole, however slowly bytes arrive."""
+    deadline = time.monotonic() + timeout
+    try:
+        with urllib.request.urlopen(link, timeout=timeout) as resp:
+            body = bytearray()
+            while part := resp.read1(READ_BYTES):
+                body += part
+                if time.monotonic() > deadline:
+                    return "failed", f"not complete after {timeout:g} seconds", None
+        return "ok", None, bytes(body)
+    except urllib.error.HTTPError as exc:
+        return "http_error", f"HTTP {exc.code}", None
+    except Exception as exc:
+        return "failed", f"{type(exc).__name__}: {exc}", None
 
 
 def _is_unsafe(target) -> bool:
     return target is None or "/" in target or "\\" in target or ".." in target
 
 
-def make_fetcher(allowed_schemes=DEFAULT_SCHEMES, timeout: float = 10.0, retries: int = 2,
-                 pause: float = 0.2, max_bytes: int = 20 * 1024 * 1024):
+def make_fetcher(allowed_schemes=DEFAULT_SCHEMES, timeout: float = 30.0,
+                 pause: float = 0.2):
     """A ``mapInPandas`` function turning link rows into fetch results.
 
     Each task keeps at least ``pause`` seconds between its network requests;
@@ -89,18 +90,27 @@ def make_fetcher(allowed_schemes=DEFAULT_SCHEMES, timeout: float = 10.0, retries
         if wait > 0:
             time.sleep(wait)
         last_request[0] = time.monotonic()
-        return _fetch_one(link, timeout, retries, max_bytes)
+        return _fetch_one(link, timeout)
 
     def fetch(batches):
         for pdf in batches:
-            results = [one(t, l) for t, l in zip(pdf["target"], pdf["link"])]
-            out = pdf.copy()
-            for col in ("id", "id_increment"):
-                out[col] = out[col].astype("Int64")
-            out["status"] = [r[0] for r in results]
-            out["error"] = [r[1] for r in results]
-            out["content"] = [r[2] for r in results]
-            yield out
+            results, first, held = [], 0, 0
+            for i, (target, link) in enumerate(zip(pdf["target"], pdf["link"])):
+                results.append(one(target, link))
+                held += len(results[-1][2] or b"")
+                # Images leave the task as soon as they add up, so it holds few at a time.
+                if held >= HELD_BYTES or i == len(pdf) - 1:
+                    yield with_results(pdf.iloc[first:i + 1], results)
+                    results, first, held = [], i + 1, 0
+
+    def with_results(pdf, results):
+        out = pdf.copy()
+        for col in ("id", "id_increment"):
+            out[col] = out[col].astype("Int64")
+        out["status"] = [r[0] for r in results]
+        out["error"] = [r[1] for r in results]
+        out["content"] = [r[2] for r in results]
+        return out
 
     return fetch
 

@@ -44,7 +44,7 @@ def nfc_lower(text: pd.Series) -> pd.Series:
 def labelled_posts(posts: DataFrame) -> DataFrame:
     """Rows with a known label and non-blank text, normalised, with ``label``
     (1.0 for painting) and the ``held_out`` flag."""
-    p = posts.where(F.col("target").isin(*LABELS) & (F.trim(F.col("text")) != ""))
+    p = posts.where(F.col("target").isin(*LABELS) & F.regexp_like(F.col("text"), F.lit(r"(?U)\S")))
     return p.select(
         "id_increment", "target", nfc_lower(F.col("text")).alias("norm_text"),
         F.when(F.col("target") == "painting", F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),

@@ -153,8 +153,9 @@ def crawl_round(spark: SparkSession, root: str, target: str | None = None, round
 
 
 def crawl_catchup(spark: SparkSession, root: str, target: str | None = None, max_rounds: int | None = None) -> DataFrame:
-    """Rounds over successive snapshots until no cursor moves or the
-    snapshots run out; returns the final cursor table.
+    """Rounds over all successive snapshots; returns the final cursor table.
+    A round in which no cursor moves, as after failed pages, does not end the
+    run: a later snapshot may hold new posts.
 
     The pages of all snapshots are parsed once: resolved positions are
     written partitioned by round number, and each round reads only its own
@@ -171,7 +172,5 @@ def crawl_catchup(spark: SparkSession, root: str, target: str | None = None, max
         last = min(last, max_rounds)
     for r in range(1, last + 1):
         positions = by_round.where(F.col("round_no") == r).drop("round_no")
-        _, moved = run_round(spark, root, None, store, posts_path, positions=positions)
-        if not moved:
-            break
+        run_round(spark, root, None, store, posts_path, positions=positions)
     return store.read()

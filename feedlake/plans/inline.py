@@ -78,6 +78,6 @@ def inline_download(rows: DataFrame, files_root: str, display_root: str = LOCAL_
                                              e["link"].alias("link"), e["path"].alias("path")))
     text = F.when(F.col("post.attachments").isNull(), F.lit("")).otherwise(pyliteral.encode(entries))
     cols = stored_columns(F.col("post"), F.col("item"), F.col("sub") == 0, F.col("target"), attachments=text)
-    stored = kept.select(*ROW_KEYS, *cols)
+    stored = kept.select(*(k for k in ROW_KEYS if k != "domain"), *cols)
     rejected = keyed.join(failed, "row_key").select(*ROW_KEYS, "reason")
     return stored, rejected

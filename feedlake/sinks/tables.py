@@ -93,7 +93,8 @@ class CursorStore:
         versions = self.versions()
         n = (versions[-1] + 1) if versions else 1
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.COMMUNITIES.fields]
-        cursors.select(cols).write.mode("error").parquet(self._version_path(n))
+        # A half-written folder of a crashed attempt is no version yet and is replaced.
+        cursors.select(cols).write.mode("overwrite").parquet(self._version_path(n))
         return n
 
 
