@@ -88,10 +88,12 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     """
     body = F.coalesce("text", F.lit(""))
     marked = docs.select("doc_id", body.alias("text")).withColumn("entities", entities(F.col("text")))
-    # The text next to an entity, from the first to the last whole word, and where it begins.
+    # The text next to an entity, without a word cut off at its far end, and where it begins.
     start = lambda e: F.greatest(e["start"] - CONTEXT_CHARACTERS, F.lit(0))
-    before = lambda e: F.regexp_replace(F.substring(F.col("text"), start(e) + 1, e["start"] - start(e)), r"^[\p{L}\p{N}_]+", "")
-    after = lambda e: F.regexp_replace(F.substring(F.col("text"), e["end"] + 1, F.lit(CONTEXT_CHARACTERS)), r"[\p{L}\p{N}_]+$", "")
+    left = lambda e: F.substring(F.col("text"), start(e) + 1, e["start"] - start(e))
+    right = lambda e: F.substring(F.col("text"), e["end"] + 1, F.lit(CONTEXT_CHARACTERS))
+    before = lambda e: F.when(start(e) == 0, left(e)).otherwise(F.regexp_replace(left(e), r"^[\p{L}\p{N}_]+", ""))
+    after = lambda e: F.when(F.length(right(e)) < CONTEXT_CHARACTERS, right(e)).otherwise(F.regexp_replace(right(e), r"[\p{L}\p{N}_]+$", ""))
     context = F.transform("entities", lambda e: F.struct(
         e["value"].alias("entity"), before(e).alias("before"), (e["start"] - F.length(before(e))).alias("before_at"),
         after(e).alias("after"), e["end"].alias("after_at")))
