@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+import re
 import unicodedata
 
 import numpy as np
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 
 # White space as the tokenizers see it: Python's \s also takes the four separators
 # U+001C to U+001F, which split patterns count as symbols.
-_CHUNK = regex.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+_CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # The split pattern of byte-level tokenizers that keep white space.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _NO_PAIR = np.iinfo(np.int32).max
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 600_000
 
 
 def byte_symbols() -> list[str]:
@@ -75,8 +76,8 @@ class BytePairCoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        if len(self._cache) > CACHED_CHUNKS:
-            self._cache.clear()
+        if len(self._cache) > CACHED_CHUNKS:  # the chunks met first are the most frequent ones
+            self._cache = dict(itertools.islice(self._cache.items(), CACHED_CHUNKS // 2))
         parts = [self._chunks(t) if t else [] for t in texts]
         cache = self._cache
         self._learn(list(set(itertools.chain.from_iterable(parts)).difference(cache)))
