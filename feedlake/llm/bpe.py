@@ -29,7 +29,7 @@ _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # The split pattern of byte-level tokenizers that keep white space.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _NO_PAIR = np.iinfo(np.int32).max
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 300_000
 
 
 def byte_symbols() -> list[str]:
