@@ -194,6 +194,53 @@ def high_water(page: DataFrame) -> DataFrame:
             .where(F.col("high_water").isNotNull()))
 
 
+def round_steps(positions: DataFrame, shifted: DataFrame, head: DataFrame, wall_lengths: DataFrame,
+                batch: int = DEFAULT_BATCH) -> DataFrame:
+    """What one round reads of each snapshot and where its cursor goes, one row each.
+
+    New posts run from ``start_pos`` for ``n_new`` positions, the backfill from
+    ``shifted_offset`` for ``n_backfill``, which ends before the first missing
+    position.  A snapshot is left out, so that a later one can bring its posts,
+    when its head is unknown, or when the run of new posts ended neither at a post
+    already seen nor at the end of the wall: a page is missing there, and moving
+    the cursor would lose what it held.
+    """
+    s = (shifted.join(head.select(*SNAPSHOT_KEYS, "start_pos", "head_ts"), SNAPSHOT_KEYS, "left")
+         .join(wall_lengths, SNAPSHOT_KEYS, "left")
+         .withColumn("end_pos", F.coalesce("start_pos", F.lit(0)) + F.col("n_new")))
+    page = F.sequence(F.col("shifted_offset"), F.col("shifted_offset") + F.lit(batch - 1))
+    wanted = s.select(*SNAPSHOT_KEYS, F.explode(F.array_distinct(F.concat(F.array("end_pos"), page))).alias("pos"))
+    date, original = F.col("item.date"), F.get(F.col("item.copy_history"), 0)["date"]
+    dates = positions.select(*POSITION_KEYS, F.struct(date.alias("date"), F.greatest(date, original).alias("newest")).alias("d"))
+    found = (wanted.join(dates, POSITION_KEYS).groupBy(*SNAPSHOT_KEYS)
+             .agg(F.map_from_entries(F.collect_list(F.struct("pos", "d"))).alias("found")))
+    s = s.join(found, SNAPSHOT_KEYS, "left")
+
+    present = lambda i: F.coalesce(F.map_contains_key("found", F.col("shifted_offset") + i), F.lit(False))
+    s = s.withColumn("n_backfill", F.array_min(F.filter(
+        F.sequence(F.lit(0), F.lit(batch)), lambda i: (i == batch) | ~present(i))))
+    read = F.filter(F.sequence(F.lit(0), F.lit(batch - 1)), lambda i: i < F.col("n_backfill"))
+    newest = F.array_max(F.transform(read, lambda i: F.try_element_at("found", F.col("shifted_offset") + i)["newest"]))
+    seen = F.col("last_post_timestamp")
+    run_ended = (F.coalesce(F.try_element_at("found", F.col("end_pos"))["date"] <= seen, F.lit(False))
+                 | F.coalesce(F.col("end_pos") >= F.col("wall_length"), F.lit(False)))
+    safe = ~F.col("incremental") | F.coalesce((F.col("head_ts") <= seen) | (F.col("head_ts").isNotNull() & run_ended), F.lit(False))
+    new_seen = (F.when(F.col("incremental"), F.greatest("head_ts", seen)).otherwise(F.coalesce(newest, seen)))
+    return s.where(safe & (F.col("n_new") + F.col("n_backfill") > 0)).select(
+        *SNAPSHOT_KEYS, "start_pos", "n_new", "shifted_offset", "n_backfill",
+        (F.col("shifted_offset") + F.col("n_backfill")).cast("int").alias("offset"),
+        new_seen.cast("long").alias("last_post_timestamp"))
+
+
+def round_page(positions: DataFrame, steps: DataFrame) -> DataFrame:
+    """The positions that :func:`round_steps` lets a round read, with their
+    ``phase`` (new or backfill)."""
+    within = lambda start, n: (F.col("pos") >= F.col(start)) & (F.col("pos") < F.col(start) + F.col(n))
+    phase = F.when(within("start_pos", "n_new"), "new").when(within("shifted_offset", "n_backfill"), "backfill")
+    return (positions.join(steps.drop("offset", "last_post_timestamp"), SNAPSHOT_KEYS)
+            .withColumn("phase", phase).where(F.col("phase").isNotNull()).select(*POSITION_KEYS, "item", "phase"))
+
+
 def combine_pages(new: DataFrame, backfill: DataFrame) -> DataFrame:
     """The round's rows to store: new posts then the backfill page, keeping
     duplicates (a post can be in both)."""

@@ -165,7 +165,7 @@ FROM communities
 
 SCAN_GROUPS_SQL = 'SELECT domain, "offset", type, allow, last_post_timestamp FROM communities'
 
-_ROUND_CTE = wall.WALL_POSITIONS_CTE + f""",
+ROUND_CTE = wall.WALL_POSITIONS_CTE + f""",
 cur AS (
   SELECT domain, any_value("offset") AS "offset", any_value(type) AS type, any_value(allow) AS allow,
          any_value(last_post_timestamp) AS last_post_timestamp
@@ -222,26 +222,26 @@ backfill AS (
 )
 """
 
-WALL_HEAD_SQL = "WITH " + _ROUND_CTE + "SELECT domain, snapshot_id, pinned, start_pos, head_ts FROM head"
+WALL_HEAD_SQL = "WITH " + ROUND_CTE + "SELECT domain, snapshot_id, pinned, start_pos, head_ts FROM head"
 
-GROUPS_WITH_NEW_POSTS_SQL = "WITH " + _ROUND_CTE + """
+GROUPS_WITH_NEW_POSTS_SQL = "WITH " + ROUND_CTE + """
 SELECT domain, snapshot_id, start_pos, head_ts, last_post_timestamp FROM eligible
 """
 
-NEW_POSTS_SQL = "WITH " + _ROUND_CTE + "SELECT domain, snapshot_id, pos, id, date FROM new"
+NEW_POSTS_SQL = "WITH " + ROUND_CTE + "SELECT domain, snapshot_id, pos, id, date FROM new"
 
-SHIFT_OFFSETS_SQL = "WITH " + _ROUND_CTE + """
+SHIFT_OFFSETS_SQL = "WITH " + ROUND_CTE + """
 SELECT domain, snapshot_id, "offset", n_new, CAST("offset" + n_new AS INTEGER) AS shifted_offset FROM shift
 """
 
-SHIFT_OFFSETS_COMPAT_SQL = "WITH " + _ROUND_CTE + """
+SHIFT_OFFSETS_COMPAT_SQL = "WITH " + ROUND_CTE + """
 SELECT domain, snapshot_id, "offset", n_new_compat AS n_new,
        CAST("offset" + n_new_compat AS INTEGER) AS shifted_offset FROM shift
 """
 
-BACKFILL_PAGE_SQL = "WITH " + _ROUND_CTE + "SELECT domain, snapshot_id, pos, id, date FROM backfill"
+BACKFILL_PAGE_SQL = "WITH " + ROUND_CTE + "SELECT domain, snapshot_id, pos, id, date FROM backfill"
 
-INITIAL_HIGH_WATER_SQL = "WITH " + _ROUND_CTE + """
+INITIAL_HIGH_WATER_SQL = "WITH " + ROUND_CTE + """
 SELECT domain, snapshot_id, max(d) AS high_water FROM (
   SELECT p.domain, p.snapshot_id, unnest([p.date, p.orig_date]) AS d
   FROM pos p JOIN active a ON p.domain = a.domain
@@ -249,7 +249,7 @@ SELECT domain, snapshot_id, max(d) AS high_water FROM (
 GROUP BY domain, snapshot_id HAVING max(d) IS NOT NULL
 """
 
-CURSOR_LAG_SQL = "WITH " + _ROUND_CTE + """
+CURSOR_LAG_SQL = "WITH " + ROUND_CTE + """
 SELECT h.domain, h.snapshot_id, h.head_ts, a.last_post_timestamp,
        h.head_ts - a.last_post_timestamp AS lag_seconds,
        a.last_post_timestamp IS NULL OR h.head_ts > a.last_post_timestamp AS behind
@@ -258,7 +258,7 @@ JOIN head h ON h.domain = l.domain AND h.snapshot_id = l.snapshot_id
 JOIN active a ON a.domain = h.domain
 """
 
-COMBINE_PAGES_SQL = "WITH " + _ROUND_CTE + """
+COMBINE_PAGES_SQL = "WITH " + ROUND_CTE + """
 SELECT domain, snapshot_id, 'new' AS phase, pos, id, date FROM new
 UNION ALL
 SELECT domain, snapshot_id, 'backfill' AS phase, pos, id, date FROM backfill

@@ -8,7 +8,8 @@ current cursor table, and produces:
   insert ids after the stored maximum;
 * the new cursors: ``offset`` moves to the end of the backfill page,
   ``last_post_timestamp`` to the head date when new posts were found, or to
-  the first page's newest date for a community crawled the first time.
+  the first page's newest date for a community crawled the first time.  Where a
+  missing page hides new posts, the cursor stays and nothing is stored.
 
 Rows are written under the round id first; the new cursor version is
 published afterwards in one write, so a failure in between repeats the round
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from feedlake import schemas
 from feedlake.operators import crawl as ops
 from feedlake.operators import posts as post_ops
-from feedlake.plans.crawl import round_frames
-from feedlake.session import scratch_path
+from feedlake.plans.crawl import ROUND_CTE, round_frames
+from feedlake.session import materialize, scratch_path
 from feedlake.sinks import tables as sink
 from feedlake.sources import wall
 from feedlake.sources.tables import read_table
@@ -67,9 +68,9 @@ def stored_columns(post: Column, item: Column, is_original: Column, target: Colu
     ]
 
 
-def round_rows(new: DataFrame, backfill: DataFrame, cursors: DataFrame, stored_max: Column) -> DataFrame:
+def round_rows(page: DataFrame, cursors: DataFrame, stored_max: Column) -> DataFrame:
     """Rows a round stores, with insert ids and their wall position."""
-    rows = ops.expand_for_storage(ops.combine_pages(new, backfill))
+    rows = ops.expand_for_storage(page)
     rows = rows.join(cursors.select("domain", F.col("type").alias("target")), "domain")
     is_original = F.col("sub") == 0
     post = F.when(is_original, F.get(F.col("item.copy_history"), 0)).otherwise(
@@ -79,26 +80,11 @@ def round_rows(new: DataFrame, backfill: DataFrame, cursors: DataFrame, stored_m
     return ops.assign_post_ids(flat, stored_max)
 
 
-def cursor_updates(frames, backfill: DataFrame) -> DataFrame:
-    """``(domain, offset, last_post_timestamp)`` after the round, one row per
-    community crawled in it."""
-    n_back = backfill.groupBy(*ops.SNAPSHOT_KEYS).agg(F.count(F.lit(1)).alias("n_backfill"))
-    hw = ops.high_water(backfill)
-    head = frames.eligible.select(*ops.SNAPSHOT_KEYS, "head_ts")
-    s = (frames.shifted.join(n_back, ops.SNAPSHOT_KEYS, "left").join(hw, ops.SNAPSHOT_KEYS, "left")
-         .join(head, ops.SNAPSHOT_KEYS, "left"))
-    n_backfill = F.coalesce(F.col("n_backfill"), F.lit(0))
-    last_ts = (F.when(F.col("n_new") > 0, F.col("head_ts"))
-               .when(~F.col("incremental") & (n_backfill > 0) & F.col("high_water").isNotNull(), F.col("high_water"))
-               .otherwise(F.col("last_post_timestamp")))
-    return s.select("domain", (F.col("shifted_offset") + n_backfill).cast("int").alias("offset"),
-                    last_ts.cast("long").alias("last_post_timestamp"))
-
-
 def run_round(spark: SparkSession, root: str, pages: DataFrame | None, cursor_store: sink.CursorStore,
               posts_path: str, batch: int = ops.DEFAULT_BATCH,
-              positions: DataFrame | None = None) -> tuple[DataFrame, int]:
-    """Run one round over ``pages`` (one snapshot per domain).  Returns the
+              positions: DataFrame | None = None, wall_lengths: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """Run one round over ``pages`` (one snapshot per domain), or over resolved
+    ``positions`` with the ``wall_lengths`` of their snapshots.  Returns the
     rows written for the round and the number of cursors that moved.
 
     The round id is the cursor version the round starts from: a round that
@@ -110,9 +96,11 @@ def run_round(spark: SparkSession, root: str, pages: DataFrame | None, cursor_st
     stored_max = _stored_max(spark, root, posts_path, round_id)
     cursor_table = cursor_store.read(version)
     frames = round_frames(cursor_table, pages, item_schema=schemas.WALL_POST, batch=batch, positions=positions)
-    rows = round_rows(frames.new, frames.backfill, frames.cursors, stored_max)
+    lengths = wall.wall_lengths(pages) if wall_lengths is None else wall_lengths
+    steps = materialize(ops.round_steps(frames.positions, frames.shifted, frames.head, lengths, batch), "steps")
+    rows = round_rows(ops.round_page(frames.positions, steps), frames.cursors, stored_max)
     sink.append_posts(rows.drop("snapshot_id", "phase", "pos", "sub"), posts_path, round_id)
-    updates = cursor_updates(frames, frames.backfill)
+    updates = steps.select("domain", "offset", "last_post_timestamp")
     old = ops.consistent_cursors(cursor_table).select("domain", F.col("offset").alias("o0"),
                                                       F.col("last_post_timestamp").alias("t0"))
     moved = (updates.join(old, "domain")
@@ -152,6 +140,13 @@ def crawl_round(spark: SparkSession, root: str, target: str | None = None, round
     return rows
 
 
+def crawl_round_cursors(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The cursor table after one round over each community's first stored snapshot."""
+    target = target or scratch_path(spark, "crawl")
+    crawl_round(spark, root, target)
+    return sink.CursorStore(spark, f"{target}/cursors").read()
+
+
 def crawl_catchup(spark: SparkSession, root: str, target: str | None = None, max_rounds: int | None = None) -> DataFrame:
     """Rounds over all successive snapshots; returns the final cursor table.
     A round in which no cursor moves, as after failed pages, does not end the
@@ -167,10 +162,51 @@ def crawl_catchup(spark: SparkSession, root: str, target: str | None = None, max
     folder = scratch_path(spark, "positions-by-round")
     resolved.write.partitionBy("round_no").parquet(folder)
     by_round = spark.read.parquet(folder)
+    lengths = materialize(wall.wall_lengths(pages), "wall-lengths")
     last = order.select(F.max("round_no")).first()[0] or 0
     if max_rounds is not None:
         last = min(last, max_rounds)
     for r in range(1, last + 1):
         positions = by_round.where(F.col("round_no") == r).drop("round_no")
-        run_round(spark, root, None, store, posts_path, positions=positions)
+        run_round(spark, root, None, store, posts_path, positions=positions, wall_lengths=lengths)
     return store.read()
+
+
+# The cursors after one round, as DuckDB states them over the same tables.
+CRAWL_ROUND_CURSORS_SQL = "WITH " + ROUND_CTE + """,
+firsts AS (SELECT domain, min(snapshot_id) AS snapshot_id FROM wall_pages GROUP BY domain),
+lengths AS (
+  SELECT domain, snapshot_id, max(CAST(json_extract(body, '$.response.count') AS BIGINT)) AS wall_length
+  FROM wall_usable GROUP BY domain, snapshot_id
+),
+counted AS (SELECT domain, snapshot_id, count(*) AS n_new FROM new GROUP BY domain, snapshot_id),
+runs AS (
+  SELECT a.*, f.snapshot_id, h.start_pos, h.head_ts, l.wall_length, coalesce(c.n_new, 0) AS n_new,
+         a.offset0 + coalesce(c.n_new, 0) AS back_from
+  FROM active a JOIN firsts f ON a.domain = f.domain
+  LEFT JOIN head h ON h.domain = f.domain AND h.snapshot_id = f.snapshot_id
+  LEFT JOIN lengths l ON l.domain = f.domain AND l.snapshot_id = f.snapshot_id
+  LEFT JOIN counted c ON c.domain = f.domain AND c.snapshot_id = f.snapshot_id
+),
+below AS (
+  SELECT r.domain, p.pos - r.back_from AS i, greatest(p.date, p.orig_date) AS d,
+         row_number() OVER (PARTITION BY r.domain ORDER BY p.pos) - 1 AS k
+  FROM runs r JOIN pos p ON p.domain = r.domain AND p.snapshot_id = r.snapshot_id
+  WHERE p.pos >= r.back_from AND p.pos < r.back_from + 5
+),
+backfilled AS (SELECT domain, count(*) AS n_back, max(d) AS newest FROM below WHERE i = k GROUP BY domain),
+moved AS (
+  SELECT r.domain, r.back_from + coalesce(b.n_back, 0) AS new_offset,
+         CASE WHEN NOT r.incremental THEN coalesce(b.newest, r.last_post_timestamp)
+              WHEN r.head_ts > r.last_post_timestamp THEN r.head_ts ELSE r.last_post_timestamp END AS new_seen
+  FROM runs r LEFT JOIN backfilled b ON b.domain = r.domain
+  LEFT JOIN pos s ON s.domain = r.domain AND s.snapshot_id = r.snapshot_id AND s.pos = r.start_pos + r.n_new
+  WHERE r.n_new + coalesce(b.n_back, 0) > 0
+    AND (NOT r.incremental OR r.head_ts <= r.last_post_timestamp
+         OR (r.head_ts IS NOT NULL AND (s.date <= r.last_post_timestamp OR r.start_pos + r.n_new >= r.wall_length)))
+)
+SELECT c.domain, c.name, c.description,
+       CAST(CASE WHEN m.domain IS NULL THEN c."offset" ELSE m.new_offset END AS INTEGER) AS "offset", c.type, c.allow,
+       CASE WHEN m.domain IS NULL THEN c.last_post_timestamp ELSE m.new_seen END AS last_post_timestamp
+FROM communities c LEFT JOIN moved m ON m.domain = c.domain
+"""

@@ -129,7 +129,8 @@ def posts_round_path(posts_path: str, round_id: str) -> str:
 def read_posts(spark: SparkSession, posts_path: str, except_round: str | None = None) -> DataFrame:
     """The posts table; ``except_round`` leaves one round out (a rerun of
     that round must not see its own earlier attempt)."""
-    cols = [f.name for f in schemas.POSTS.fields]
+    if not any(name.startswith("round_id=") for name in list_dirs(posts_path)):
+        return spark.createDataFrame([], schemas.POSTS)
     df = spark.read.option("basePath", posts_path).parquet(posts_path.rstrip("/") + "/round_id=*")
     if except_round is not None:
         df = df.where(F.col("round_id").cast("string") != except_round)

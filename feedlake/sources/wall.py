@@ -109,6 +109,13 @@ def wall_positions(pages: DataFrame, item_schema: T.StructType | None = None) ->
             .agg(F.min_by("item", "rank").alias("item")))
 
 
+def wall_lengths(pages: DataFrame) -> DataFrame:
+    """``(domain, snapshot_id, wall_length)``: how many posts the wall held, as
+    the usable pages of each snapshot report it."""
+    usable = parse_pages(pages).where(F.col("page.response.items").isNotNull())
+    return usable.groupBy("domain", "snapshot_id").agg(F.max("page.response.count").alias("wall_length"))
+
+
 def scan_wall(pages: DataFrame) -> DataFrame:
     """One row per wall position with the post's ids, date, pin flag and
     the length of its repost history."""

@@ -3,18 +3,23 @@ agreement between the batch and streaming forms."""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import json
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from feedlake import schemas
 from feedlake.operators import images as image_ops
-from feedlake.plans import changes, crawl, crawl_round, store
+from feedlake.plans import changes, crawl_round, store
 from feedlake.session import scratch_path
 from feedlake.sinks import tables as sink
 from feedlake.sources.tables import read_table
-from tests.conftest import table_folder
+from tests.compare import assert_same_rows, sql_frame
+from tests.conftest import duck, table_folder
 
 SMALL = table_folder("sf0.001")
 
@@ -48,6 +53,8 @@ def test_append_posts_once_per_round(spark):
     assert sink.append_posts(posts, target, "a")
     assert sink.append_posts(posts, target, "a")
     assert not sink.append_posts(posts.limit(0), target, "b")
+    assert not sink.append_posts(posts.limit(0), f"{target}-new", "a")
+    assert sink.read_posts(spark, f"{target}-new").count() == 0
     assert rows(sink.read_posts(spark, target)) == rows(posts)
     sink.append_posts(posts.limit(3), target, "c")
     assert sink.read_posts(spark, target).count() == posts.count() + 3
@@ -92,12 +99,13 @@ def test_scan_changes_delivers_every_record_once(spark):
 def test_crawl_round_stores_the_assigned_rows(spark):
     target = scratch_path(spark, "t-round")
     stored = crawl_round.crawl_round(spark, SMALL, target)
-    ids = crawl.assign_post_ids(spark, SMALL)
-    pages = read_table(spark, SMALL, "wall_pages")
-    first = crawl_round.snapshot_order(pages).where("round_no = 1").select("domain", "snapshot_id")
-    expected = ids.join(first, ["domain", "snapshot_id"], "left_semi")
     n_stored = stored.count()
-    assert n_stored == expected.count()
+    # Offsets grow by the posts stored; the original of a repost comes on top.
+    before = {r.domain: r.offset or 0 for r in read_table(spark, SMALL, "communities").collect()}
+    after = {r.domain: r.offset or 0 for r in sink.CursorStore(spark, f"{target}/cursors").read().collect()}
+    posts = Counter(r.domain for r in stored.collect())
+    posts.subtract(r.domain for r in stored.where("repost_post_id_from <> ''").collect())
+    assert +posts == +Counter({d: after[d] - before[d] for d in after}) and n_stored > 0
     got = stored.select("id_increment").collect()
     base = read_table(spark, SMALL, "posts").agg(F.max("id_increment")).collect()[0][0]
     assert sorted(r.id_increment for r in got) == list(range(base + 1, base + 1 + len(got)))
@@ -107,6 +115,37 @@ def test_crawl_round_stores_the_assigned_rows(spark):
     assert len(all_ids) == len(set(all_ids)) and len(all_ids) >= n_stored
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_cursors_after_a_round_match_sql(spark, folder):
+    path = table_folder(folder)
+    assert_same_rows(crawl_round.crawl_round_cursors(spark, path), sql_frame(duck(path), crawl_round.CRAWL_ROUND_CURSORS_SQL))
+
+
+def wall_page(snapshot: int, dates: list[int], start: int, stop: int):
+    """A made-up page of a wall whose posts have the given dates, which are their ids too."""
+    items = [{"id": d, "date": d} for d in dates[start:stop]]
+    return ("wall", snapshot, start, stop - start, dt.datetime(2024, 1, snapshot),
+            json.dumps({"response": {"count": len(dates), "items": items}}))
+
+
+def test_posts_behind_a_missing_page_are_stored_later(spark):
+    root = scratch_path(spark, "t-gap")
+    cursor = [("wall", "n", None, 3, "photo", True, 100)]
+    spark.createDataFrame(cursor, schemas.COMMUNITIES).write.parquet(f"{root}/communities.parquet")
+    spark.createDataFrame([], schemas.POSTS).write.parquet(f"{root}/posts.parquet")
+    first, second = list(range(120, 90, -1)), list(range(125, 90, -1))
+    pages = [wall_page(1, first, 0, 5), wall_page(1, first, 10, 30), wall_page(2, second, 0, 20), wall_page(2, second, 20, 35)]
+    spark.createDataFrame(pages, schemas.WALL_PAGES).write.parquet(f"{root}/wall_pages.parquet")
+    held = crawl_round.crawl_round_cursors(spark, root).first()
+    assert (held.offset, held.last_post_timestamp) == (3, 100)
+    target = scratch_path(spark, "t-gap-out")
+    final = crawl_round.crawl_catchup(spark, root, target).first()
+    # 25 new posts, then 5 below the offset of 3.
+    assert (final.offset, final.last_post_timestamp) == (3 + 25 + 5, 125)
+    stored = sorted(r.id for r in sink.read_posts(spark, f"{target}/posts").collect())
+    assert stored == [*range(93, 98), *range(101, 126)]
+
+
 def test_crawl_catchup_keeps_every_cursor_row(spark):
     final = crawl_round.crawl_catchup(spark, SMALL, max_rounds=3)
     assert final.count() == read_table(spark, SMALL, "communities").count()
