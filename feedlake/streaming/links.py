@@ -35,7 +35,7 @@ def extract_links(records: DataFrame, topic: str = cdc.POSTS_TOPIC, ops=("c",))
     d = pyliteral.with_decoded(rows.select("topic", "partition", "offset", "id_increment", "target", "domain",
                                            "date", "attachments"))
     links = (d.select("id_increment", "target", "domain", F.col("date").alias("timestamp"),
-                      F.explode("entries").alias("e"))
+                      F.explode_outer("entries").alias("e"))
              .where(F.col("e.id").isNotNull() & (F.col("e.id") != 0))
              .select("id_increment", "target", "domain", "timestamp",
                      F.col("e.id").alias("id"), F.col("e.link").alias("link")))
