@@ -1,9 +1,15 @@
-"""Long paragraphs that repeat across documents.
+"""Long passages that repeat across documents: similar paragraphs, and equal runs of words.
 
 Paragraphs are lines of at least ``MIN_WORDS`` words.  MinHash bands of their word
 shingles bring similar ones together, candidates are verified by exact Jaccard
 similarity, and connected components form clusters, of which the first paragraph stays.
 Equal paragraphs act through one of them.
+
+Runs are at least ``RUN_WORDS`` words that stand in several documents, wherever they begin
+and however their lines are broken.  Every window of ``RUN_WORDS`` words has an anchor, the
+least hash of the short word sequences in it, so equal windows have equal anchors.  Only
+windows whose anchor is in several documents are compared, by their hash; those found
+repeated are joined up to whole runs.
 """
 
 from __future__ import annotations
@@ -13,13 +19,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.common import connected_components, join_notes
 from feedlake.session import cut_lineage
 
 MIN_WORDS = 40
+RUN_WORDS = 50
+#: A window holds 31 sequences of this length, about one in 16 of which is an anchor.
+ANCHOR_WORDS = 20
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 #: At a similarity of 0.8, 9 bands of 3 values bring together 99.8 % of the pairs.
@@ -28,6 +37,8 @@ BANDS, ROWS = 9, 3
 #: each mask, which is a random choice.
 MASKS = (0, 0x5A3C96E10F7B2D48)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0xD1342543DE82EF95
+_BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 
 def _signatures(words: np.ndarray, lengths: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -87,12 +98,106 @@ def paragraphs(docs: DataFrame) -> DataFrame:
         cut, "doc_id long, start long, end long, content long, shingles array<int>, bands array<long>")
 
 
+def _sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """Hash of every ``n`` words in a row, given the hashes of all words."""
+    powers, inverse = (np.cumprod(np.full(len(words), base, dtype=np.uint64)) for base in (_BASE, _BASE_INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(words * powers))
+    found = (sums[n:] - sums[:-n]) * inverse[:len(words) - n + 1]
+    found = (found ^ (found >> np.uint64(31))) * _MIX
+    return found ^ (found >> np.uint64(29))
+
+
+def _anchors(words: np.ndarray) -> np.ndarray:
+    """The anchor of every window of ``RUN_WORDS`` words."""
+    least, width, whole = _sequence_hashes(words, ANCHOR_WORDS), 1, RUN_WORDS - ANCHOR_WORDS + 1
+    while width < whole:
+        step = min(width, whole - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return least.view(np.int64)
+
+
+def _word_hashes(text: str | None) -> np.ndarray:
+    words = (text or "").encode("utf-8", "replace").lower().split()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+
+
+def _word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end (exclusive) of every word, in code points."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
+    inside = np.concatenate([[False], (points != 32) & ((points < 9) | (points > 13)), [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
+def repeated_runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """Equal runs of at least ``RUN_WORDS`` words in several documents: ``doc_id``, ``start``,
+    ``end``, ``first_doc_id`` and ``removed``, as in ``repeated_passages``.
+
+    ``gone`` has the paragraphs (``doc_id``, ``start``, ``end``) that are removed anyway, and
+    whether an ``equal`` one stays.  Windows inside them are left out, and so are those that
+    reach into one of which only a similar one stays: no run is removed for the sake of
+    words that go themselves.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+
+    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                words = _word_hashes(text.as_py())
+                if len(words) >= RUN_WORDS:
+                    own = np.unique(_anchors(words))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), doc_id.as_py())), pa.array(own)], names=["doc_id", "anchor"])
+
+    anchors = cut_lineage(texts.mapInArrow(anchor, "doc_id long, anchor long"))
+    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
+    notes = (anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+             .join(gone.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "equal")).alias("gone")), "doc_id", "left"))
+
+    def window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, wanted, gone in zip(*batch.columns):
+                text = text.as_py()
+                words, (starts, ends) = _word_hashes(text), _word_places(text)
+                starts, ends = starts[:len(words) - RUN_WORDS + 1], ends[RUN_WORDS - 1:]
+                asked = np.isin(_anchors(words), wanted.values.to_numpy())
+                for span in gone.as_py() or []:
+                    inside = (starts >= span["start"]) & (ends <= span["end"])
+                    asked &= ~(inside if span["equal"] else (starts < span["end"]) & (ends > span["start"]))
+                hashes = _sequence_hashes(words, RUN_WORDS)[asked].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(hashes), doc_id.as_py())), pa.array(starts[asked].astype(np.int32)), pa.array(ends[asked].astype(np.int32)),
+                     pa.array(hashes)], names=["doc_id", "start", "end", "content"])
+
+    windows = cut_lineage(join_notes(texts, notes, "inner").select("doc_id", "text", "anchors", "gone")
+                          .mapInArrow(window, "doc_id long, start int, end int, content long"))
+    first = (windows.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+             .where("last > first.doc_id").select("content", "first"))
+    removed = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
+    found = (windows.join(first, "content").groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id"), removed.alias("removed"))
+             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("w")))
+    # Windows that overlap are one run: it begins where none before reaches, and ends where none follows.
+    begins = F.filter("w", lambda x, i: (i == 0) | (x["start"] > F.get("w", i - 1)["end"]))
+    stops = F.filter("w", lambda x, i: (i == F.size("w") - 1) | (F.get("w", i + 1)["start"] > x["end"]))
+    runs = F.zip_with(begins, stops, lambda a, b: F.struct(a["start"].cast("long").alias("start"), b["end"].cast("long").alias("end")))
+    return found.select("doc_id", F.explode(runs).alias("run"), "first_doc_id", "removed").select(
+        "doc_id", "run.start", "run.end", "first_doc_id", "removed")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Every long paragraph that occurs, exactly or nearly, in several documents.
+    """Every long paragraph that occurs, exactly or nearly, in several documents, and every
+    long run of words that does so exactly.
 
-    Returns ``doc_id``, ``start``, ``end``, ``first_doc_id`` (where the cluster's first
-    paragraph is) and ``removed`` (false for that paragraph alone).
+    Returns ``doc_id``, ``start``, ``end``, ``first_doc_id`` (where the passage stands first)
+    and ``removed`` (false for that place alone).  Passages of one document may overlap.
     """
+    found = cut_lineage(repeated_paragraphs(docs))
+    gone = found.where("removed").select("doc_id", "start", "end", "equal")
+    return found.drop("equal").union(repeated_runs(docs, gone))
+
+
+def repeated_paragraphs(docs: DataFrame) -> DataFrame:
+    """The paragraphs among ``repeated_passages``, and whether each is ``equal`` to the first
+    of its cluster."""
     found = cut_lineage(paragraphs(docs))
     members = found.select("content", "bands").dropDuplicates(["content"]).select("content", F.explode("bands").alias("bucket"))
     masked = [F.col("content").bitwiseXOR(F.lit(m)) for m in MASKS]
@@ -110,20 +215,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     joined = connected_components(edges).withColumnRenamed("node", "content")
     spans = found.select("doc_id", "start", "end", "content").join(joined, "content", "left").withColumn(
         "cluster", F.coalesce("component", "content"))
-    first = (spans.groupBy("cluster").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
+    first = (spans.groupBy("cluster").agg(F.min(F.struct("doc_id", "start", "content")).alias("first"), F.max("doc_id").alias("last"))
              .where("last > first.doc_id").select("cluster", "first"))
     return spans.join(first, "cluster").select(
         "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"),
-        ((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))).alias("removed"))
+        ((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))).alias("removed"),
+        (F.col("content") == F.col("first.content")).alias("equal"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """The documents without the repeated paragraphs; other text and columns stay as
+    """The documents without the repeated passages; other text and columns stay as
     they are, and so does a document of which nothing is left."""
     spans = (repeated_passages(docs).where("removed").groupBy("doc_id")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "end")), asc=False).alias("_spans")))
-    # From the last to the first, so that earlier positions stay right; the line break goes too.
-    text = F.aggregate("_spans", F.col("text"), lambda text, s: F.concat(
-        F.substring(text, F.lit(1), s["start"].cast("int")), F.substring(text, (s["end"] + 2).cast("int"), F.length(text))))
+             .agg(F.sort_array(F.collect_set(F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end")))).alias("_spans")))
+
+    def keep(done: Column, s: Column) -> Column:
+        # The space or line break behind a passage goes too, unless it ends a line that begins with other text.
+        line_stays = (s["start"] > 0) & (F.substring("text", s["start"], F.lit(1)) != "\n") & (F.substring("text", s["end"] + 1, F.lit(1)) == "\n")
+        kept = F.concat(done["kept"], F.substring("text", done["at"] + 1, s["start"] - done["at"]))
+        return F.struct(kept.alias("kept"), F.greatest(done["at"], s["end"] + F.when(line_stays, 0).otherwise(1)).alias("at"))
+
+    text = F.aggregate("_spans", F.struct(F.lit("").alias("kept"), F.lit(0).alias("at")), keep,
+                       lambda done: F.concat(done["kept"], F.substring("text", done["at"] + 1, F.length("text"))))
     cut = join_notes(docs, spans, "left")
     return cut.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(text)).select(docs.columns)

@@ -116,6 +116,20 @@ def test_passages_across_documents(spark):
     assert cut[1].startswith("intro") and cut[2] == "" and cut[3] == own and cut[4] is None and shared not in cut[5]
 
 
+def test_runs_of_words_across_lines_and_inside_longer_lines(spark):
+    rng = np.random.default_rng(6)
+    line = lambda n: " ".join(f"w{rng.integers(10**6)}" for _ in range(n))
+    short = [line(12) for _ in range(5)]
+    inner, own = line(55), [line(70) for _ in range(6)]
+    texts = ["\n".join([own[0], *short, "end é"]), " ".join(["日本", own[1], *short]) + "\n" + own[2], f"{own[3]} {inner} {own[4]}", f"{inner} {own[5]}",
+             " ".join(short[:4]), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, texts[r.doc_id][r.start:r.end], r.first_doc_id, r.removed) for r in passages.repeated_passages(docs).collect()}
+    assert found == {(0, "\n".join(short), 0, False), (1, " ".join(short), 0, True), (2, inner, 2, False), (3, inner, 2, True)}
+    cut = {r.doc_id: r.text for r in passages.remove_repeated_passages(docs).collect()}
+    assert cut == {0: texts[0], 1: f"日本 {own[1]} \n{own[2]}", 2: texts[2], 3: own[5], 4: texts[4], 5: None}
+
+
 def test_terms_that_disclose_an_entity_are_removed(spark):
     texts = [f"note {i} by nightowl alias box{i}@mail.example then" for i in range(3)]
     texts += [f"filler{i} nightowl wrote to owl@mail.example about topic{i}" for i in range(5)] + ["wrote about nothing", None, ""] * 4
