@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import connected_components, join_notes
+from feedlake.llm.common import connected_components, join_notes, local_components
 from feedlake.session import cut_lineage
 
 MIN_WORDS = 40
@@ -33,9 +33,11 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 #: At a similarity of 0.8, 9 bands of 3 values bring together 99.8 % of the pairs.
 BANDS, ROWS = 9, 3
-#: A bucket's members are compared with those of the smallest and largest hash under
-#: each mask, which is a random choice.
+#: A bucket's members are first compared with those of the smallest and largest hash under
+#: each mask, which is a random choice; then with all members not linked to them by then.
 MASKS = (0, 0x5A3C96E10F7B2D48)
+#: Up to so many members of a bucket are compared with each other, or with as many others, at once.
+BLOCK = 1024
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -195,6 +197,57 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return found.drop("equal").union(repeated_runs(docs, gone))
 
 
+def _links_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that join up the similar paragraphs of two blocks, or of one if the second is null."""
+    for batch in batches:
+        for left, right in zip(*batch.columns):
+            both = [block.values for block in (left, right) if block.is_valid]
+            content, component = (np.concatenate([b.field(f).to_numpy() for b in both]) for f in ("content", "component"))
+            sets = [s.values.to_numpy() for b in both for s in b.field("shingles")]
+            sizes = np.array([len(s) for s in sets])
+            values, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+            starts, held = np.cumsum(sizes) - sizes, np.zeros(len(values), dtype=np.int32)
+            a, b = [], []
+            for i in range(len(both[0])):
+                own = shingles[starts[i]:starts[i] + sizes[i]]
+                # What comes before in the first block has been compared already.
+                after = i + 1 if len(both) == 1 else len(both[0])
+                if after < len(sets) and (component[after:] != component[i]).any():
+                    held[own] = 1
+                    shared = np.add.reduceat(held[shingles[starts[after]:]], starts[after:] - starts[after])
+                    held[own] = 0
+                    near = np.flatnonzero(shared >= LEAST_SIMILARITY * (sizes[i] + sizes[after:] - shared)) + after
+                    a.append(np.full(len(near), i))
+                    b.append(near)
+            if a:
+                label = local_components(len(sets), np.concatenate(a), np.concatenate(b))
+                moved = np.flatnonzero(label != np.arange(len(sets)))
+                yield pa.RecordBatch.from_arrays([pa.array(content[moved]), pa.array(content[label[moved]])], names=["a", "b"])
+
+
+def _links_left(members: DataFrame, joined: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between ``members`` (``content``, ``bucket``) of one bucket that are not in one
+    component by ``joined`` (``content``, ``component``).
+
+    A component with many members in a bucket has blocks of its own, which are not compared
+    with each other, so a large group of near copies costs as much as it has members.
+    """
+    known = members.join(joined, "content", "left").select("content", "bucket", F.coalesce("component", "content").alias("component"))
+    mixed = known.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
+    known = cut_lineage(known.join(mixed, "bucket"))
+    large = (known.groupBy("bucket", "component").agg(F.count("*").alias("n")).where(F.col("n") >= BLOCK)
+             .select("bucket", "component", F.col("component").alias("own")))
+    dealt = known.join(large, ["bucket", "component"], "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    blocks = dealt.groupBy("bucket", "own").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = dealt.join(blocks, ["bucket", "own"]).withColumn("block", F.struct("own", F.pmod(F.xxhash64("content"), "blocks").alias("i")))
+    stored = cut_lineage(dealt.join(sets, "content").groupBy("bucket", "block")
+                         .agg(F.collect_list(F.struct("content", "component", "shingles")).alias("members")))
+    alone = stored.where("block.own = 0").select("members", F.lit(None).cast(stored.schema["members"].dataType).alias("others"))
+    across = (stored.join(stored.select("bucket", F.col("block").alias("block2"), F.col("members").alias("others")), "bucket")
+              .where("block < block2 and (block.own <> block2.own or block.own = 0)").select("members", "others"))
+    return alone.union(across).mapInArrow(_links_of_blocks, "a long, b long")
+
+
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """The paragraphs among ``repeated_passages``, and whether each is ``equal`` to the first
     of its cluster."""
@@ -202,7 +255,7 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     members = found.select("content", "bands").dropDuplicates(["content"]).select("content", F.explode("bands").alias("bucket"))
     masked = [F.col("content").bitwiseXOR(F.lit(m)) for m in MASKS]
     ends = [end(x).alias(f"l{i}{end.__name__}") for i, x in enumerate(masked) for end in (F.min, F.max)]
-    leaders = members.groupBy("bucket").agg(F.count("*").alias("n"), *ends).where("n > 1").select("bucket", F.array(
+    leaders = members.groupBy("bucket").agg(F.count("*").alias("n"), *ends).where("n > 1").select("bucket", "n", F.array(
         *(F.col(f"l{i}{end}").bitwiseXOR(F.lit(m)) for i, m in enumerate(MASKS) for end in ("min", "max"))).alias("leaders"))
     pairs = cut_lineage(members.join(leaders, "bucket").select("content", F.explode(F.array_distinct("leaders")).alias("leader"))
                         .where("content <> leader").select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")).distinct())
@@ -212,7 +265,11 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     edges = (pairs.join(sets.withColumnsRenamed({"content": "a", "shingles": "sa"}), "a")
              .join(sets.withColumnsRenamed({"content": "b", "shingles": "sb"}), "b")
              .where(shared >= LEAST_SIMILARITY * (F.size("sa") + F.size("sb") - shared)).select("a", "b"))
+    edges = cut_lineage(edges)
     joined = connected_components(edges).withColumnRenamed("node", "content")
+    # Of up to three members, each pair has a leader.
+    left = _links_left(members.join(leaders.where("n > 3").select("bucket"), "bucket"), joined, sets)
+    joined = connected_components(edges.union(left)).withColumnRenamed("node", "content")
     spans = found.select("doc_id", "start", "end", "content").join(joined, "content", "left").withColumn(
         "cluster", F.coalesce("component", "content"))
     first = (spans.groupBy("cluster").agg(F.min(F.struct("doc_id", "start", "content")).alias("first"), F.max("doc_id").alias("last"))
