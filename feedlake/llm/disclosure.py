@@ -1,9 +1,10 @@
 """Personal data in texts, and the terms around it that would give it away.
 
 Addresses and numbers are found by pattern.  Each is a protected entity.  A term is
-disclosive when it keeps turning up next to one entity and seldom anywhere else: counts
-over the whole corpus estimate how uncertain the entity is once the term is known, and
-terms that leave less than ``LEAST_UNCERTAINTY`` bits are removed beside it.
+disclosive when it keeps turning up in paragraphs (lines) with one entity and seldom in
+others: counts over the whole corpus estimate how uncertain the entity is once the term is
+known, and terms that leave less than ``LEAST_UNCERTAINTY`` bits are removed wherever they
+stand, in every text.
 
 All work is done by built-in column functions.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import join_notes
+from feedlake.llm.common import BROADCAST_ROWS, join_notes
 from feedlake.session import cut_lineage
 
 # Leftmost, non-overlapping matches.  The conditions in front only save time: a match
@@ -26,13 +27,12 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 NEEDS = {"email": "@", "phone": "+"}
-TERM = r"[\p{L}\p{N}_]{4,}"
-CONTEXT_CHARACTERS = 64
+TERM_CHARACTERS = r"\p{L}\p{N}_"
 LEAST_CONTEXTS = 3
 LEAST_UNCERTAINTY = 1.0
 
 
-def _located(text: Column, pattern: str) -> Column:
+def _located(text: Column, pattern: str | Column) -> Column:
     """Matches as an array of (start, end, value), in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
@@ -80,45 +80,48 @@ def entities(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.filter(F.split(text, f"[^{TERM_CHARACTERS}]+"), lambda w: w != ""))
+
+
+def disclosive_terms(docs: DataFrame) -> DataFrame:
+    """``word``: hashes of the lower-case terms that disclose an entity."""
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).select("line", entities(F.col("line")).alias("entities"))
+    # Words inside an entity are no terms; no entity goes beyond its line.
+    blank = F.aggregate("entities", F.col("line"), lambda line, e: F.concat(
+        F.substring(line, F.lit(1), e["start"]), F.repeat(F.lit(" "), e["end"] - e["start"]), F.substring(line, e["end"] + 1, F.length(line))))
+    words = F.array_distinct(F.transform(_words(blank), lambda w: F.xxhash64(F.lower(w))))
+    lines = lines.select(F.array_distinct(F.transform("entities", lambda e: F.lower(e["value"]))).alias("entities"), words.alias("words"))
+    beside = (lines.select(F.explode("entities").alias("entity"), F.xxhash64("words").alias("context"), "words")
+              .select("entity", "context", F.explode("words").alias("word")))
+    # Copies of one paragraph are one context, but each counts as an occurrence.
+    often = (beside.groupBy("entity", "word", "context").agg(F.count("*").alias("n"))
+             .groupBy("entity", "word").agg(F.sum("n").alias("beside"), F.count("*").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS))
+    corpus = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("anywhere"))
+    return often.join(corpus, "word").where(F.log2(F.col("anywhere") / F.col("beside")) < LEAST_UNCERTAINTY).select("word").distinct()
+
+
 def find_disclosures(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``entities`` and ``spans`` for every row of ``doc_id`` and ``text``.
 
-    ``spans`` holds the entities and the disclosive terms beside them.  A null text
+    ``spans`` holds the entities and all disclosive terms outside them.  A null text
     counts as empty; an empty text has neither.  Ids are distinct.
     """
-    body = F.coalesce("text", F.lit(""))
-    marked = docs.select("doc_id", body.alias("text")).withColumn("entities", entities(F.col("text")))
-    # The text next to an entity, without a word cut off at its far end, and where it begins.
-    start = lambda e: F.greatest(e["start"] - CONTEXT_CHARACTERS, F.lit(0))
-    left = lambda e: F.substring(F.col("text"), start(e) + 1, e["start"] - start(e))
-    right = lambda e: F.substring(F.col("text"), e["end"] + 1, F.lit(CONTEXT_CHARACTERS))
-    before = lambda e: F.when(start(e) == 0, left(e)).otherwise(F.regexp_replace(left(e), r"^[\p{L}\p{N}_]+", ""))
-    after = lambda e: F.when(F.length(right(e)) < CONTEXT_CHARACTERS, right(e)).otherwise(F.regexp_replace(right(e), r"[\p{L}\p{N}_]+$", ""))
-    context = F.transform("entities", lambda e: F.struct(
-        e["value"].alias("entity"), before(e).alias("before"), (e["start"] - F.length(before(e))).alias("before_at"),
-        after(e).alias("after"), e["end"].alias("after_at")))
-    marked = cut_lineage(marked.select("doc_id", "entities", context.alias("contexts")))
-
-    beside = marked.select("doc_id", F.explode("contexts").alias("c"))
-    moved = lambda side: F.transform(_located(F.col(f"c.{side}"), TERM), lambda s: F.struct(
-        (s["start"] + F.col(f"c.{side}_at")).alias("start"), (s["end"] + F.col(f"c.{side}_at")).alias("end"), F.lower(s["value"]).alias("value")))
-    terms = cut_lineage(beside.select(
-        "doc_id", F.lower("c.entity").alias("entity"), F.xxhash64("c.before", "c.after").alias("context"),
-        F.explode(F.concat(moved("before"), moved("after"))).alias("term"))
-        .select("doc_id", "entity", "context", F.xxhash64("term.value").alias("word"), "term.start", "term.end"))
-    # Copies of one passage are one context, but each counts as an occurrence.
-    often = (terms.groupBy("entity", "word", "context").agg(F.count("*").alias("n"))
-             .groupBy("entity", "word").agg(F.sum("n").alias("beside"), F.count("*").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS))
-    corpus = (docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}_]+")).alias("word"))
-              .groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("anywhere")))
-    disclosive = (often.join(corpus, "word").where(F.log2(F.col("anywhere") / F.col("beside")) < LEAST_UNCERTAINTY)
-                  .select("entity", "word"))
-    extra = (terms.join(disclosive, ["entity", "word"]).groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("order"), "end")).alias("terms")))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     bare = F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["order"].alias("order"), e["end"].alias("end")))
-    found = marked.select("doc_id", bare.alias("entities")).join(extra, "doc_id", "left")
-    both = F.when(F.col("terms").isNull(), F.col("entities")).otherwise(F.array_sort(F.concat("entities", "terms")))
-    return found.select("doc_id", "entities", both.alias("spans"))
+    marked = texts.select("doc_id", entities(F.col("text")).alias("entities")).select("doc_id", bare.alias("entities"))
+    disclosive = cut_lineage(disclosive_terms(texts))
+    small = disclosive.count() <= BROADCAST_ROWS
+    # The terms of each text as they are written there, as one pattern.
+    forms = (texts.select("doc_id", F.explode(_words(F.col("text"))).alias("form")).withColumn("word", F.xxhash64(F.lower("form")))
+             .join(F.broadcast(disclosive) if small else disclosive, "word").groupBy("doc_id").agg(F.collect_set("form").alias("forms")))
+    pattern = F.concat(F.lit(f"(?<![{TERM_CHARACTERS}])(?:"), F.array_join("forms", "|"), F.lit(f")(?![{TERM_CHARACTERS}])"))
+    terms = join_notes(texts, forms.select("doc_id", pattern.alias("pattern")), "inner").select("doc_id", F.transform(
+        _located(F.col("text"), F.col("pattern")), lambda s: F.struct(
+            s["start"].alias("start"), F.lit(KINDS.index("term")).alias("order"), s["end"].alias("end"))).alias("terms"))
+    outside = F.filter("terms", lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
+    both = F.when(F.col("terms").isNull(), F.col("entities")).otherwise(F.array_sort(F.concat("entities", outside)))
+    return marked.join(terms, "doc_id", "left").select("doc_id", "entities", both.alias("spans"))
 
 
 def written(spans: Column) -> Column:

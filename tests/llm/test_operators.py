@@ -150,9 +150,19 @@ def test_terms_that_disclose_an_entity_are_removed(spark):
     found = {r.doc_id: r for r in disclosure.find_disclosures(docs).collect()}
     assert len(found) == len(texts) and found[9].spans == []
     clean = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
-    # "wrote" and "nightowl" stand beside this address more often than anywhere else.
-    assert clean[3] == "filler0 [term] [term] to [email] [term] topic0"
-    assert clean[8] == "wrote about nothing" and clean[9] is None
+    # "wrote", "nightowl", "to" and "about" stand with this address more often than anywhere else.
+    assert clean[3] == "filler0 [term] [term] [term] [email] [term] topic0"
+    assert clean[0] == "note 0 by [term] alias [email] then"
+    assert clean[8] == "[term] [term] nothing" and clean[9] is None
+
+
+def test_short_and_distant_terms_are_removed_in_every_text(spark):
+    # Made-up names and addresses.
+    texts = [f"Li {'far away ' * 20}x{i} li@mail.example" for i in range(4)] + ["far away x9"] * 9 + ["ask LI, not Lina", "li@mail.example"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
+    assert clean[0] == f"[term] {'far away ' * 20}x0 [email]"
+    assert clean[4] == "far away x9" and clean[13] == "ask [term], not Lina" and clean[14] == "[email]"
 
 
 def test_grammar_tells_denied_and_reported_matches():
