@@ -125,6 +125,8 @@ def near_duplicates(docs: DataFrame, words: int, max_bits: int, doc_id: str = "d
 
 
 def drop_near_duplicates(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
-    """The document with the smallest id of every group, with all its columns."""
-    stay = near_duplicates(docs, words, max_bits).where("doc_id = component_id").select("doc_id")
-    return join_notes(docs, stay, "left_semi").select(docs.columns)
+    """The document with the smallest id of every group, with all its columns.  Documents
+    with a null id take no part and all stay."""
+    known = docs.where("doc_id is not null")
+    stay = near_duplicates(known, words, max_bits).where("doc_id = component_id").select("doc_id")
+    return join_notes(known, stay, "left_semi").select(docs.columns).union(docs.where("doc_id is null"))

@@ -104,6 +104,11 @@ def test_near_duplicates_of_odd_texts(odd):
     assert simhash.drop_near_duplicates(odd, 4, 4).columns == odd.columns
 
 
+def test_documents_without_an_id_stay(spark):
+    docs = spark.createDataFrame([(None, "one text here"), (None, "one text here"), (3, "one text here"), (4, "one text here")], "doc_id long, text string")
+    assert sorted(str(r.doc_id) for r in simhash.drop_near_duplicates(docs, 4, 4).collect()) == ["3", "None", "None"]
+
+
 def test_passages_across_documents(spark):
     rng = np.random.default_rng(5)
     line = lambda n: " ".join(f"w{rng.integers(10**6)}" for _ in range(n))
