@@ -125,10 +125,11 @@ def test_pairs_in_a_large_family_of_paragraphs(spark, monkeypatch):
     # Paragraphs from one template, too different to be one group; each has one near copy.
     monkeypatch.setattr(passages, "BLOCK", 64)
     rng = np.random.default_rng(8)
-    template, texts = [f"t{i}" for i in range(200)], []
-    for i in range(150):
-        words = template[:160] + [f"w{rng.integers(10**6)}" for _ in range(40)]
-        texts += [" ".join(words), " ".join([*words[:180], f"n{i}", *words[181:]])]
+    other = lambda n: [f"w{rng.integers(10**9)}" for _ in range(n)]
+    template, texts = other(174), []
+    for _ in range(150):
+        words = template + other(10)
+        texts += [" ".join(words + other(16)), " ".join(words + other(16))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r.doc_id, r.first_doc_id) for r in passages.repeated_paragraphs(docs).collect()}
     assert found == {(i, i - i % 2) for i in range(300)}
