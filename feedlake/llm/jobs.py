@@ -1,7 +1,7 @@
 """The operators applied to whole tables.
 
 Every job takes the session and the folder that holds ``documents.parquet``,
-``labels.parquet`` and ``embeddings.parquet``.
+``labels.parquet``, ``embeddings.parquet`` and ``pages.parquet``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm import (bpe, disclosure, graph_index, language_model, nearest, packing, passages, sharding, simhash,
-                          toxicity)
+                          toxicity, web_archive)
+from feedlake.session import scratch_path
 
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
@@ -111,3 +112,13 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("entities", lambda e: e["order"] == disclosure.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, disclosure.PATTERNS), F.sha2(disclosure.written(F.col("entities")), 256).alias("base_sha256"),
                         disclosure.written(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every page to web archives and read it back through their index."""
+    folder = scratch_path(spark, "web-archive")
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    index = web_archive.write_index(web_archive.write_archives(web_archive.mark_revisits(pages), folder), folder)
+    wanted = pages.select(web_archive.url_key(F.col("url")).alias("key"), "page_id")
+    found = web_archive.read_captures(web_archive.find_captures(wanted, index, folder), folder, payloads=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
