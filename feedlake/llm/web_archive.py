@@ -40,6 +40,7 @@ LEAST_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 1 << 30
 CAPTURES_IN_BLOCK = 3000
 READ_BYTES = 4 << 20
+TASK_BYTES = 64 << 20
 NO_PAGE_ID = -(1 << 63)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URL_PARTS = r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www[0-9]*\.)?([^/?#:]+)(?::[0-9]*)?([^#]*)"
@@ -236,6 +237,10 @@ def read_captures(places: DataFrame, folder: str, payloads: bool = True) -> Data
             if records:
                 yield pa.RecordBatch.from_pylist(records, schema=schema)
 
-    in_order = places.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # A place is a few bytes but stands for a whole record, so tasks are dealt by the records' size.
+    places = materialize(places.select("file", "offset", "length"), "places")
+    total = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(places.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    in_order = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return in_order.mapInArrow(read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
                                + ", payload binary" * payloads)
