@@ -14,6 +14,7 @@ from feedlake.operators.cdc import POSTS_TOPIC
 from feedlake.session import scratch_path
 from feedlake.sinks import tables as sink
 from feedlake.sources.tables import read_table
+from feedlake.streaming import replica
 from feedlake.streaming.links import replay_links, run_change_capture, run_link_stream
 from feedlake.sources.streams import table_stream
 
@@ -80,3 +81,9 @@ def scan_changes(spark: SparkSession, root: str, target: str | None = None) -> D
         records = table_stream(spark, root, "change_records")
         out = run_change_capture(records, f"{target}/records", f"{target}/checkpoint")
     return out.select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
+def posts_replica(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Keep a live copy of the posts table from the change topic; called again with the
+    same ``target`` it takes only what is new."""
+    return replica.update_replica(table_stream(spark, root, "change_records"), target or scratch_path(spark, "replica"))
