@@ -15,10 +15,9 @@ community and snapshot a round computes:
 * the rows to store, their insert ids, and the new cursor values.
 
 Scale notes.  No step holds a whole snapshot in one task: the head probe
-only looks at positions 0 and 1, the take-while stop is a grouped minimum
-over failures plus an anti-join that finds the first missing position, and
-the snapshot-level tables (one row per snapshot) are what gets joined back
-to positions.  Joins with the cursor table are plain equi-joins; adaptive
+only looks at positions 0 and 1, the take-while stop is a minimum over ranges
+of positions, and the snapshot-level tables (one row per snapshot) are what
+gets joined back to positions.  Joins with the cursor table are plain equi-joins; adaptive
 execution broadcasts the cursor side when its measured size allows and
 splits the hot community's partitions otherwise.
 """
@@ -29,10 +28,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.common import n_elements
+from feedlake.session import materialize
 
 SNAPSHOT_KEYS = ["domain", "snapshot_id"]
 POSITION_KEYS = ["domain", "snapshot_id", "pos"]
 
+# Positions whose presence one row of a grouping holds.
+RANGE_POSITIONS = 1000
+
 # Posts taken per backfill page.
 DEFAULT_BATCH = 5
 
@@ -117,6 +120,30 @@ def groups_with_new_posts(head: DataFrame, cursors: DataFrame) -> DataFrame:
             .select(*SNAPSHOT_KEYS, "start_pos", "head_ts", "last_post_timestamp"))
 
 
+def _first_absent(numbers: Column, first: Column, last: Column) -> Column:
+    """The smallest whole number from ``first`` to ``last`` that an array lacks, or NULL."""
+    return F.array_min(F.array_except(F.sequence(first, last), numbers))
+
+
+def run_ends(positions: DataFrame, failed: Column) -> DataFrame:
+    """Where the unbroken run of positions that begins at ``start_pos`` ends, per snapshot:
+    ``stop``, the first position that is missing or ``failed``.
+
+    Positions meet by ranges first, so that a very deep snapshot is spread over many
+    tasks; per snapshot only one number a range is left.
+    """
+    size = F.lit(RANGE_POSITIONS)
+    in_range = F.floor(F.col("pos") / size).cast("int")
+    ranges = (positions.where(F.col("pos") >= F.col("start_pos")).groupBy(*SNAPSHOT_KEYS, "start_pos", in_range.alias("range"))
+              .agg(F.collect_set("pos").alias("present"), F.min(F.when(failed, F.col("pos"))).alias("failure")))
+    first = F.col("range") * size
+    gap = _first_absent(F.col("present"), F.greatest(first, F.col("start_pos")), first + size - 1)
+    found = ranges.withColumn("gap", gap).groupBy(*SNAPSHOT_KEYS, "start_pos").agg(
+        F.min(F.least("failure", "gap")).alias("stop"), F.collect_set("range").alias("ranges"), F.max("range").alias("last"))
+    absent = _first_absent(F.col("ranges"), F.floor(F.col("start_pos") / size).cast("int"), F.col("last") + 1)
+    return found.select(*SNAPSHOT_KEYS, F.least("stop", F.greatest(absent * size, "start_pos")).cast("int").alias("stop"))
+
+
 def new_posts(positions: DataFrame, eligible: DataFrame) -> DataFrame:
     """Take-while over each eligible snapshot: positions from ``start_pos``
     while present and newer than the cursor.
@@ -124,20 +151,11 @@ def new_posts(positions: DataFrame, eligible: DataFrame) -> DataFrame:
     ``eligible`` is :func:`groups_with_new_posts`.  Returns positions
     ``(domain, snapshot_id, pos, item)`` of the new posts.
     """
-    cand = (positions.join(eligible.select(*SNAPSHOT_KEYS, "start_pos", "last_post_timestamp"), SNAPSHOT_KEYS)
-            .where(F.col("pos") >= F.col("start_pos")))
+    seen = eligible.select(*SNAPSHOT_KEYS, "start_pos", "last_post_timestamp")
     date = F.col("item.date")
-    failed = date.isNull() | (date <= F.col("last_post_timestamp"))
-    first_fail = (cand.where(failed).groupBy(*SNAPSHOT_KEYS).agg(F.min("pos").alias("stop")))
-    present = cand.select(*SNAPSHOT_KEYS, "pos")
-    successor = present.select(*SNAPSHOT_KEYS, (F.col("pos") - 1).alias("pos"))
-    # q is the last of a run of present positions: q + 1 is missing.
-    run_ends = present.join(successor, POSITION_KEYS, "left_anti")
-    first_gap = run_ends.groupBy(*SNAPSHOT_KEYS).agg((F.min("pos") + 1).alias("stop"))
-    stop = (first_fail.unionByName(first_gap).groupBy(*SNAPSHOT_KEYS)
-            .agg(F.min("stop").alias("stop")))
-    return (cand.join(stop, SNAPSHOT_KEYS)
-            .where(F.col("pos") < F.col("stop"))
+    ends = run_ends(positions.join(seen, SNAPSHOT_KEYS), date.isNull() | (date <= F.col("last_post_timestamp")))
+    return (positions.join(seen.join(ends, SNAPSHOT_KEYS), SNAPSHOT_KEYS)
+            .where((F.col("pos") >= F.col("start_pos")) & (F.col("pos") < F.col("stop")))
             .select(*POSITION_KEYS, "item"))
 
 
@@ -262,20 +280,22 @@ def expand_for_storage(combined: DataFrame) -> DataFrame:
     return combined.select(*POSITION_KEYS, phase.alias("phase"), "item", F.inline(rows))
 
 
-def assign_post_ids(rows: DataFrame, stored_max: Column) -> DataFrame:
-    """Dense insert ids after ``stored_max``: increasing within a snapshot in
-    ``(phase, pos, sub)`` order; snapshots take consecutive blocks.
+def assign_post_ids(rows: DataFrame, stored_max: Column, order: tuple[str, ...] = (*SNAPSHOT_KEYS, "phase", "pos", "sub")) -> DataFrame:
+    """Dense insert ids after ``stored_max``, rising in ``order``.
 
     ``stored_max`` is a scalar column (e.g. a scalar subquery over the posts
-    table).  The numbering window is per snapshot and covers only the rows
-    one round stores; the block offsets come from a one-row-per-snapshot
-    table.
+    table).  The rows are sorted over many tasks and stored; a row's id is its
+    place within its task after the rows of the tasks before it.  The driver
+    adds up one count for each task.
     """
-    w = Window.partitionBy(*SNAPSHOT_KEYS).orderBy("phase", "pos", "sub")
-    numbered = rows.withColumn("rn", F.row_number().over(w))
-    sizes = numbered.groupBy(*SNAPSHOT_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy(*SNAPSHOT_KEYS).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = sizes.select(*SNAPSHOT_KEYS, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return (numbered.join(blocks, SNAPSHOT_KEYS)
-            .withColumn("id_increment", (F.coalesce(stored_max, F.lit(0)) + F.col("base") + F.col("rn")).cast("long"))
-            .drop("rn", "base"))
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    placed = materialize(placed, "sorted-rows").withColumn("_task", F.shiftright("_at", 33))
+    starts, before = [], 0
+    for task, n in placed.groupBy("_task").agg(F.count("*")).orderBy("_task").collect():
+        starts.append((task, before))
+        before += n
+    starts = placed.sparkSession.createDataFrame(starts, "_task long, _start long")
+    within = F.col("_at") - F.shiftleft("_task", 33)
+    return (placed.join(F.broadcast(starts), "_task")
+            .withColumn("id_increment", (F.coalesce(stored_max, F.lit(0)) + F.col("_start") + within + 1).cast("long"))
+            .drop("_task", "_at", "_start"))

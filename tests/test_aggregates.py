@@ -104,3 +104,18 @@ def test_duplicate_posts_nulls_compare_equal(spark):
     df = spark.createDataFrame([tuple(r[f] for f in schema.fieldNames()) for r in rows], schema)
     got = {r.id: (r.n_rows, r.same_content) for r in report_ops.duplicate_posts(df).collect()}
     assert got == {5: (2, True), 6: (2, False)}
+
+
+@pytest.mark.parametrize("missing, old, stop", [(3500, None, 3500), (None, 1999, 1999), (0, None, 1), (2000, 2500, 2000), (None, None, 4200)])
+def test_take_while_over_a_deep_snapshot(spark, missing, old, stop):
+    """Made-up wall of 4,200 positions below a pinned post, with a gap or a post seen before."""
+    pos = spark.range(0, 4200).where(F.lit(missing).isNull() | (F.col("id") != F.lit(missing)))
+    date = F.when(F.col("id") == F.lit(old), 3).otherwise(7).cast("long")
+    pos = pos.select(F.lit("g").alias("domain"), F.lit(1).cast("long").alias("snapshot_id"), F.col("id").cast("int").alias("pos"),
+                     F.struct(F.col("id"), date.alias("date")).alias("item"))
+    eligible = spark.createDataFrame([("g", 1, 1, 9, 5)],
+                                     "domain string, snapshot_id long, start_pos int, head_ts long, last_post_timestamp long")
+    new = crawl_ops.new_posts(pos, eligible)
+    expected = 4200 if missing == 0 else stop
+    assert sorted(r.pos for r in new.select("pos").collect()) == list(range(1, expected))
+    assert "Window" not in new._jdf.queryExecution().executedPlan().toString()
