@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from feedlake.functions.common import is_unsafe_label
 from feedlake.operators.links import IMAGE_SUFFIX, image_path
+from feedlake.session import materialize
 
 DEFAULT_SCHEMES = ("http", "https")
 READ_BYTES = 64 * 1024
@@ -169,13 +170,39 @@ def make_writer(root_uri: str):
     return write
 
 
+def newest_images(stored: DataFrame) -> DataFrame:
+    """Of ``stored`` images with their ``place`` (see :mod:`feedlake.sources.tables`) one per
+    (label, photo id): the highest insert id, then the larger link, then the larger content.
+
+    The choice is made among keys and digests.  Bytes are compared only where the same link
+    gave different ones, and otherwise read once, for the rows chosen.
+    """
+    keys = ["target", "id", "id_increment", "link"]
+    versions = (stored.select(*keys, "place", F.sha2("content", 256).alias("digest")).groupBy(*keys)
+                .agg(F.min("place").alias("place"), (F.min("digest") != F.max("digest")).alias("contested")))
+    chosen = materialize(versions.groupBy("target", "id").agg(F.max_by(F.struct("place", "contested", "id_increment", "link"), F.struct("id_increment", "link")).alias("c"))
+                         .select("target", "id", "c.*"), "chosen-images")
+    contested = chosen.where("contested").select(*(F.col(k).alias(f"_{k}") for k in keys))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    settled = stored.join(contested, same).groupBy(*keys).agg(F.max_by("place", "content").alias("place"))
+    places = chosen.where(~F.col("contested")).select("place").unionByName(settled.select("place"))
+    return stored.join(places, "place", "left_semi")
+
+
+def labelled_images(stored: DataFrame, posts: DataFrame, labels: tuple[str, ...] = ("painting", "photo")) -> DataFrame:
+    """Every usable image of the ``labels`` with the community, date, text and likes of the
+    post it was last stored for (null when that post is not stored)."""
+    usable = stored.where((F.col("status") == "ok") & (F.length("content") > 0) & F.col("target").isin(*labels))
+    about = posts.select("id_increment", "domain", "date", "text", "likes_count")
+    return (newest_images(usable).select("target", "id", "id_increment", "path", "content").join(about, "id_increment", "left")
+            .select("target", "id", "id_increment", "path", "domain", "date", "text", "likes_count", "content"))
+
+
 def write_winners(stored: DataFrame) -> DataFrame:
     """Rows worth writing: status ``ok``, content present, a safe label; one per
-    (label, photo id), the highest insert id then the larger link."""
+    (label, photo id) by :func:`newest_images`."""
     ok = stored.where((F.col("status") == "ok") & F.col("content").isNotNull() & ~is_unsafe_label(F.col("target")))
-    best = ok.groupBy("target", "id").agg(
-        F.max_by(F.struct("id_increment", "link", "content"), F.struct("id_increment", "link")).alias("w"))
-    return best.select("target", "id", "w.id_increment", "w.link", "w.content")
+    return newest_images(ok).select("target", "id", "id_increment", "link", "content")
 
 
 def write_images(stored: DataFrame, root_uri: str, display_root: str | None = None,

@@ -13,7 +13,7 @@ from feedlake.operators import images as image_ops
 from feedlake.operators.cdc import POSTS_TOPIC
 from feedlake.session import scratch_path
 from feedlake.sinks import tables as sink
-from feedlake.sources.tables import read_table
+from feedlake.sources.tables import read_placed, read_table
 from feedlake.streaming import replica
 from feedlake.streaming.links import replay_links, run_change_capture, run_link_stream
 from feedlake.sources.streams import table_stream
@@ -53,10 +53,18 @@ def write_images(spark: SparkSession, root: str, target: str | None = None,
     """Write the latest successful image of every (label, photo id) as a file
     and report path, size and MD5 per file."""
     target = target or scratch_path(spark, "images")
-    out = image_ops.write_images(read_table(spark, root, "stored_images"), target, display_root)
+    out = image_ops.write_images(read_placed(spark, root, "stored_images"), target, display_root)
     return out.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else out
 
 
+def labelled_images(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the labelled dataset, one folder per class label, each image with its post."""
+    target = target or scratch_path(spark, "labelled-images")
+    rows = image_ops.labelled_images(read_placed(spark, root, "stored_images"), read_table(spark, root, "posts"))
+    rows.write.partitionBy("target").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).select(rows.columns)
+
+
 def link_replay(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rebuild the posts table's link folder from the retained change topic."""
     target = target or scratch_path(spark, "replay")
@@ -87,3 +95,13 @@ def posts_replica(spark: SparkSession, root: str, target: str | None = None) ->
     """Keep a live copy of the posts table from the change topic; called again with the
     same ``target`` it takes only what is new."""
     return replica.update_replica(table_stream(spark, root, "change_records"), target or scratch_path(spark, "replica"))
+
+
+# The labelled dataset, as DuckDB states it over the same tables.
+LABELLED_IMAGES_SQL = """
+SELECT i.target, i.id, i.id_increment, i.path, p.domain, p.date, p.text, p.likes_count, i.content
+FROM (SELECT *, row_number() OVER (PARTITION BY target, id ORDER BY id_increment DESC, link DESC NULLS LAST, content DESC) AS rn
+      FROM stored_images WHERE status = 'ok' AND octet_length(content) > 0 AND target IN ('painting', 'photo')) i
+LEFT JOIN posts p ON p.id_increment = i.id_increment
+WHERE i.rn = 1
+"""

@@ -11,20 +11,21 @@ Scale notes.  The body is parsed once, against a schema pruned to the fields a
 job needs.  Duplicate positions are resolved by a grouped ``min_by`` keyed by
 ``(domain, snapshot_id, pos)``: map-side partial aggregation drops most
 duplicates before the shuffle, and because the key includes the position a
-very deep snapshot of the hot community spreads over many tasks.  Full bodies
-never travel through the shuffle; the final body tie-break compares a short
-prefix and then a 64-bit hash of the body, which only matters for two
-different bodies stored with the same fetch time and page size.
+very deep snapshot of the hot community spreads over many tasks.  Bodies do not
+travel through the shuffle.  They are compared, whole, only where a snapshot has
+several pages of the same fetch time and size; whether it has shows in the narrow
+columns alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake import schemas
 from feedlake.functions.common import n_elements
+from feedlake.session import materialize
 
 PAGE_KEYS = ["domain", "snapshot_id", "offset", "count", "fetched_at"]
 POSITION_KEYS = ["domain", "snapshot_id", "pos"]
@@ -32,7 +33,8 @@ POSITION_KEYS = ["domain", "snapshot_id", "pos"]
 # Message fragment by which an expired-token response is recognised.
 TOKEN_EXPIRED_TEXT = "access_token has expired"
 
-_BODY_PREFIX_CHARS = 128
+# Pages that only their bodies tell apart have these in common.
+_TIE_KEYS = ["domain", "snapshot_id", "fetched_at", "count"]
 
 
 def parse_pages(pages: DataFrame, item_schema: T.StructType | None = None) -> DataFrame:
@@ -77,21 +79,28 @@ def page_status(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
-def _page_rank() -> Column:
-    """Ascending key: the best page for a position sorts first."""
-    return F.struct(
-        (-F.unix_micros(F.col("fetched_at"))).alias("t"),
-        (-F.col("count")).alias("c"),
-        F.substring("body", 1, _BODY_PREFIX_CHARS).alias("b"),
-        F.xxhash64("body").alias("h"),
-    )
+def _body_order(pages: DataFrame) -> DataFrame | None:
+    """The place of each body, in byte order, among the different bodies of tied pages;
+    None when no pages are tied."""
+    tied = pages.groupBy(*_TIE_KEYS).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    if tied.isEmpty():
+        return None
+    bodies = pages.join(tied, _TIE_KEYS, "left_semi").select(*_TIE_KEYS, "body", F.xxhash64("body").alias("hash")).distinct()
+    order = F.row_number().over(Window.partitionBy(*_TIE_KEYS).orderBy("body"))
+    return materialize(bodies.withColumn("body_order", order).drop("body"), "body-order")
 
 
 def page_items(pages: DataFrame, item_schema: T.StructType) -> DataFrame:
-    """Every item of every usable page: page keys, ``pos``, ``item`` and ``rank``
-    (before duplicate positions are resolved)."""
+    """Every item of every usable page: page keys, ``pos``, ``item`` and ``rank``, by which
+    the best page for a position sorts first (before duplicate positions are resolved)."""
+    order = _body_order(pages)
+    if order is None:
+        pages = pages.withColumn("body_order", F.lit(0))
+    else:
+        pages = pages.withColumn("hash", F.xxhash64("body")).join(order, [*_TIE_KEYS, "hash"], "left")
+    rank = F.struct((-F.unix_micros("fetched_at")).alias("t"), (-F.col("count")).alias("c"), "body_order")
     parsed = parse_pages(pages, item_schema).select(
-        "domain", "snapshot_id", "offset", _page_rank().alias("rank"),
+        "domain", "snapshot_id", "offset", rank.alias("rank"),
         F.col("page.response.items").alias("items"))
     return (parsed.where(F.col("items").isNotNull())
             .select("domain", "snapshot_id", "offset", "rank",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from feedlake import schemas
@@ -59,3 +61,13 @@ def test_size_choice_cases(spark):
     got = {r.k: (r.n, r.c) for r in df.select("k", near["url"].alias("n"),
                                                F.when(comp["won"], comp["url"]).alias("c")).collect()}
     assert got == {0: (None, None), 1: (None, None), 2: ("c", "c"), 3: (None, None), 4: (None, None), 5: ("x", "z")}
+
+
+def test_the_smaller_of_two_whole_bodies_wins(spark):
+    # Made-up stored pages for the test, alike for more than 128 characters, of one fetch time and size.
+    body = '{"response":{"count":1,"note":"' + "x" * 300 + '","items":[{"id":%d,"date":7}]}}'
+    when = datetime.datetime(2024, 5, 1)
+    rows = [("d", 1, 0, 5, when, body % i) for i in (35, 31, 39, 31)] + [("d", 1, 1, 5, when, body % 50), ("d", 1, 1, 9, when, body % 60)]
+    for order in (rows, rows[::-1]):
+        pos = wall.wall_positions(spark.createDataFrame(order, schemas.WALL_PAGES))
+        assert sorted((r.pos, r["item"].id) for r in pos.collect()) == [(0, 31), (1, 60)]

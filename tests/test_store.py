@@ -17,7 +17,7 @@ from feedlake.operators import images as image_ops
 from feedlake.plans import changes, crawl_round, store
 from feedlake.session import scratch_path
 from feedlake.sinks import tables as sink
-from feedlake.sources.tables import read_table
+from feedlake.sources.tables import read_placed, read_table
 from tests.compare import assert_same_rows, sql_frame
 from tests.conftest import duck, table_folder
 
@@ -71,7 +71,7 @@ def test_write_links_once_per_batch(spark):
 def test_write_images_files_and_hashes(spark):
     target = scratch_path(spark, "t-images")
     out = store.write_images(spark, SMALL, target).collect()
-    stored = read_table(spark, SMALL, "stored_images")
+    stored = read_placed(spark, SMALL, "stored_images")
     winners = image_ops.write_winners(stored).collect()
     assert len(out) == len(winners)
     for r in out:
