@@ -13,7 +13,6 @@ Values that cannot be used (no JSON, another operation, no row image or no
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +21,9 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from feedlake import schemas
 from feedlake.functions.common import utf8_text
 from feedlake.operators import cdc
+from feedlake.streaming.state import state_on_disk
 
 DEFAULT_TRIGGER = "30 seconds"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 ENVELOPE = "payload STRUCT<op: STRING, source: STRUCT<lsn: BIGINT>, before: STRING, after: STRING>"
 IMAGE = ", ".join(f"{name} {kind}" for name, kind in cdc.CREATED_ROW_COLUMNS)
@@ -71,17 +69,6 @@ class NewestChange(StatefulProcessor):
         pass
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession):
-    """Keyed state needs the store that keeps it on disk; other streams keep theirs."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKS_DB)
-    try:
-        yield
-    finally:
-        spark.conf.set(STATE_STORE, before)
-
-
 def start_replica(records: DataFrame, folder: str, available_now: bool = False, trigger: str = DEFAULT_TRIGGER) -> list:
     """Start the two streams over a streaming DataFrame of change records; everything they
     keep lies below ``folder``."""
@@ -90,7 +77,7 @@ def start_replica(records: DataFrame, folder: str, available_now: bool = False,
               .transformWithState(NewestChange(), CHANGE, "Append", "None"))
     rejects = changes.where(~F.col("usable")).select(*cdc.RECORD_KEYS, "timestamp", "value_text")
     started = []
-    with _state_on_disk(records.sparkSession):
+    with state_on_disk(records.sparkSession):
         for name, rows in (("changes", newest), ("rejects", rejects)):
             writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{folder}/checkpoint-{name}")
             writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)

@@ -164,24 +164,32 @@ def test_replayed_link_batch_adds_nothing(spark):
 
 
 def test_replayed_image_batch_adds_nothing(spark):
-    from feedlake.streaming.images import make_batch_writer, read_store
+    from feedlake.sources.streams import link_queue
+    from feedlake.streaming.images import read_store, run_image_stream
     target = scratch_path(spark, "t-img")
     # Made-up queued links for the test: data links, a disallowed scheme and an unsafe label.
     links = spark.createDataFrame(
         [(1, "photo", "d", 0, 10, "data:,img-10"), (2, "photo", "d", 0, 10, "data:,img-10b"),
          (3, "painting", "d", 0, 11, "ftp://x.example/11.jpg"), (4, "../etc", "d", 0, 12, "data:,img-12")],
         "id_increment long, target string, domain string, timestamp long, id long, link string")
-    process = make_batch_writer(None, f"{target}/store", f"{target}/files", "/data/images", ("data",), None)
-    process(links, 0)
+
+    def process():
+        run_image_stream(link_queue(spark, f"{target}/queue"), f"{target}/store", f"{target}/files", f"{target}/checkpoint",
+                         display_root="/data/images", allowed_schemes=("data",))
+
+    links.coalesce(1).write.parquet(f"{target}/queue")
+    process()
     first = rows(read_store(spark, f"{target}/store"))
-    process(links, 0)
+    process()
     assert rows(read_store(spark, f"{target}/store")) == first
     got = {(r.target, r.id): (r.status, r.id_increment, r.content) for r in read_store(spark, f"{target}/store").collect()}
     assert got == {("photo", 10): ("ok", 2, b"img-10b"), ("painting", 11): ("rejected", 3, None),
                    ("../etc", 12): ("rejected", 4, None)}
-    # A later batch with the same links skips the stored photo and retries the others.
-    process(links, 1)
-    later = Counter((r.target, r.id, r.status) for r in read_store(spark, f"{target}/store").collect())
-    assert later == Counter({("photo", 10, "ok"): 1, ("painting", 11, "rejected"): 2, ("../etc", 12, "rejected"): 2})
+    # A later batch with the same links skips the stored photo and retries the others, however often.
+    for times in (2, 3):
+        links.coalesce(1).write.mode("append").parquet(f"{target}/queue")
+        process()
+        later = Counter((r.target, r.id, r.status) for r in read_store(spark, f"{target}/store").collect())
+        assert later == Counter({("photo", 10, "ok"): 1, ("painting", 11, "rejected"): times, ("../etc", 12, "rejected"): times})
     with open(f"{local(target)}/files/photo_2/img_10.jpg", "rb") as fh:
         assert fh.read() == b"img-10b"
