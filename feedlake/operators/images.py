@@ -1,11 +1,10 @@
 """Fetching and storing photos.
 
 Fetching is the one place where work leaves the JVM: each task takes a batch
-of links (``mapInPandas``), fetches them one by one with a per-request time
-limit, bounded retries and a pause between network requests, and emits a
-status row per link instead of failing.  Links are spread over tasks with a
-plain repartition, so the total request rate is the per-task rate times the
-number of concurrent tasks.
+of links (``mapInPandas``), fetches them one by one with a time limit and a pause
+between network requests, and emits a status row per link instead of failing.
+All links of a host wait in one task, in turn with those of other hosts, so a host
+gets no more requests however many tasks run.
 
 Storing writes one file per (label, photo id) through ``pyarrow.fs`` (local
 disk, HDFS or object stores by URI): bytes go to a temporary name that is
@@ -16,6 +15,7 @@ a re-run task simply replaces the file.
 from __future__ import annotations
 
 import base64
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -43,9 +43,7 @@ def _decode_data_url(link: str) -> bytes:
     return data.encode("utf-8")
 
 
-def _fetch_one(link: str, timeout: float) -> tuple[str, str | None, bytes | None]:
-    """One request; ``timeout`` bounds it as a whole, however slowly bytes arrive."""
-    deadline = time.monotonic() + timeout
+def _request(link: str, timeout: float, deadline: float) -> tuple[str, str | None, bytes | None]:
     try:
         with urllib.request.urlopen(link, timeout=timeout) as resp:
             body = bytearray()
@@ -60,6 +58,30 @@ def _fetch_one(link: str, timeout: float) -> tuple[str, str | None, bytes | None
         return "failed", f"{type(exc).__name__}: {exc}", None
 
 
+def _fetch_one(link: str, timeout: float) -> tuple[str, str | None, bytes | None]:
+    """One request; ``timeout`` bounds it as a whole, from connecting to the last byte,
+    however slowly headers or bytes arrive."""
+    found: list = []
+    deadline = time.monotonic() + timeout
+    # A server can hold a request for ever before its headers end, so it is waited for from outside.
+    request = threading.Thread(target=lambda: found.append(_request(link, timeout, deadline)), daemon=True)
+    request.start()
+    request.join(timeout)
+    return found[0] if found else ("failed", f"not complete after {timeout:g} seconds", None)
+
+
+HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
+
+
+def deal_by_host(links: DataFrame, partitions: int | None = None) -> DataFrame:
+    """All links of a host in one partition, in turn with those of its other hosts; links
+    without a host are spread over all."""
+    host = F.lower(F.regexp_extract("link", HOST, 1))
+    queue = F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("link", "id", "id_increment"))
+    partitions = partitions or links.sparkSession.sparkContext.defaultParallelism
+    return links.repartition(partitions, queue).sortWithinPartitions(F.xxhash64("link", "id_increment"))
+
+
 def _is_unsafe(target) -> bool:
     return target is None or "/" in target or "\\" in target or ".." in target
 
@@ -128,9 +150,7 @@ def fetch_images(links: DataFrame, allowed_schemes=DEFAULT_SCHEMES, partitions:
     """One status row per input link: ``ok`` with the bytes, ``http_error``,
     ``failed`` or ``rejected`` (unsafe label or scheme).  ``carry`` names
     extra input columns passed through unchanged."""
-    src = links.select("target", "id", "id_increment", "link", *carry)
-    if partitions:
-        src = src.repartition(partitions)
+    src = deal_by_host(links.select("target", "id", "id_increment", "link", *carry), partitions)
     schema = T.StructType(src.schema.fields + _STATUS_FIELDS)
     return src.mapInPandas(make_fetcher(allowed_schemes, **fetch_options), schema)
 
@@ -269,9 +289,7 @@ def fetch_and_store(links: DataFrame, root_uri: str, display_root: str | None =
                     partitions: int | None = None, carry: tuple[str, ...] = (), **fetch_options) -> DataFrame:
     """Fetch every link and store the ``ok`` ones as files; one status row per
     link with the stored-images columns (plus ``carry`` columns)."""
-    src = links.select("target", "id", "id_increment", "link", *carry)
-    if partitions:
-        src = src.repartition(partitions)
+    src = deal_by_host(links.select("target", "id", "id_increment", "link", *carry), partitions)
     schema = T.StructType(src.schema.fields + _STATUS_FIELDS + [T.StructField("path", T.StringType())])
     out = src.mapInPandas(
         make_fetch_and_store(root_uri, display_root, suffix, allowed_schemes, **fetch_options), schema)
