@@ -23,6 +23,17 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in system.listStatus(where)) if system.exists(where) else []
 
 
+def put_in_place(spark: SparkSession, new: str, path: str) -> None:
+    """Move a complete folder to ``path``.  What was there is kept beside it, under a new name."""
+    system, where = _at(spark, path)
+    if system.exists(where):
+        system.rename(where, _at(spark, f"{path}.before-{uuid.uuid4().hex[:12]}")[1])
+    else:
+        system.mkdirs(where.getParent())
+    if not system.rename(_at(spark, new)[1], where):
+        raise OSError(f"{new} cannot be moved to {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, where = _at(spark, path)
     with_bytes = system.open(where)

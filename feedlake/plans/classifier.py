@@ -12,8 +12,8 @@ pandas UDF because Spark SQL has no Unicode normaliser.
 
 Every row whose ``id_increment`` is a multiple of 5 is held out: the model
 never sees it during training, and the job returns predictions for exactly
-those rows.  The fitted pipeline is saved, and predictions are made by the
-reloaded model, the same way new posts would be scored.
+those rows.  The fitted pipeline is saved; :func:`score_posts` scores held-out and
+new posts alike with the reloaded model.
 """
 
 from __future__ import annotations
@@ -61,29 +61,29 @@ def build_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipel
     return Pipeline(stages=[tokens, bigrams, both, tf, nb])
 
 
-def train(posts: DataFrame, model_path: str) -> PipelineModel:
-    """Fit on the rows that are not held out and save the model."""
-    data = labelled_posts(posts)
-    model = build_pipeline().fit(data.where(~F.col("held_out")))
-    model.write().overwrite().save(model_path)
-    return model
+def train(posts: DataFrame, model_path: str) -> bool:
+    """Fit on the rows that are not held out and save the model; False when there are none."""
+    data = labelled_posts(posts).where(~F.col("held_out"))
+    if data.isEmpty():
+        return False
+    build_pipeline().fit(data).write().overwrite().save(model_path)
+    return True
 
 
-def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """``(id_increment, target, predicted, p_painting)`` for labelled posts."""
-    scored = model.transform(posts)
+def score_posts(posts: DataFrame, model_path: str) -> DataFrame:
+    """Posts as stored, labelled or not, with the ``predicted`` label and ``p_painting``."""
+    scored = PipelineModel.load(model_path).transform(posts.withColumn("norm_text", nfc_lower(F.coalesce("text", F.lit("")))))
     p = vector_to_array("probability")[1]
-    return scored.select("id_increment", "target",
-                         F.when(p >= 0.5, F.lit("painting")).otherwise(F.lit("photo")).alias("predicted"),
-                         p.alias("p_painting"))
+    return scored.select(*posts.columns, F.when(p >= 0.5, F.lit("painting")).otherwise(F.lit("photo")).alias("predicted"), p.alias("p_painting"))
 
 
 def target_text_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Train on the non-held-out posts, save the model, and return its
-    predictions for the held-out posts."""
+    predictions for the held-out posts.  Without posts to learn from, both
+    labels are equally likely."""
     model_path = model_path or scratch_path(spark, "text-model")
     posts = read_table(spark, root, "posts")
-    train(posts, model_path)
-    reloaded = PipelineModel.load(model_path)
-    held = labelled_posts(posts).where(F.col("held_out"))
-    return predict(reloaded, held)
+    held = posts.join(labelled_posts(posts).where("held_out").select("id_increment"), "id_increment", "left_semi")
+    if train(posts, model_path):
+        return score_posts(held.select("id_increment", "target", "text"), model_path).drop("text")
+    return held.select("id_increment", "target", F.lit("painting").alias("predicted"), F.lit(0.5).alias("p_painting"))

@@ -161,7 +161,7 @@ def crawl_catchup(spark: SparkSession, root: str, target: str | None = None, max
     resolved = wall.wall_positions(pages, schemas.WALL_POST).join(order, ["domain", "snapshot_id"])
     folder = scratch_path(spark, "positions-by-round")
     resolved.write.partitionBy("round_no").parquet(folder)
-    by_round = spark.read.parquet(folder)
+    by_round = spark.read.schema(resolved.schema).parquet(folder)
     lengths = materialize(wall.wall_lengths(pages), "wall-lengths")
     last = order.select(F.max("round_no")).first()[0] or 0
     if max_rounds is not None:

@@ -17,8 +17,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake import files
 from feedlake.functions import pyliteral
 from feedlake.operators import cdc
+from feedlake.session import scratch_path
 from feedlake.sinks.tables import links_folder, read_links, write_links
 from feedlake.sources.streams import matching_topics
 
@@ -92,14 +94,16 @@ def run_link_stream(records: DataFrame, links_root: str, rejects_root: str, chec
 def replay_links(records: DataFrame, links_root: str, rejects_root: str,
                  topic: str = cdc.POSTS_TOPIC) -> DataFrame:
     """Rebuild a table's link folder from the retained topic in one batch,
-    replacing the folder as a whole.  Returns the folder's rows."""
+    replacing the folder as a whole: the new one is complete before it takes the
+    old one's place.  Returns the folder's rows."""
     folder = links_folder(links_root, topic)
     records = records.where(F.col("topic") == topic).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         links, rejects = extract_links(records, topic)
-        links.withColumn("batch_id", F.lit(0)).write.mode("overwrite").partitionBy("batch_id").parquet(folder)
-        rejects.withColumn("batch_id", F.lit(0)).write.mode("overwrite").partitionBy("batch_id").parquet(
-            links_folder(rejects_root, topic))
+        for rows, final in ((links, folder), (rejects, links_folder(rejects_root, topic))):
+            draft = scratch_path(records.sparkSession, "replayed")
+            rows.write.parquet(f"{draft}/batch_id=0")
+            files.put_in_place(records.sparkSession, draft, final)
     finally:
         records.unpersist()
     return read_links(records.sparkSession, links_root, folder.rsplit("/", 1)[1])
