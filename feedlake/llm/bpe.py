@@ -183,24 +183,42 @@ def encode(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        found = []
-        for start in range(0, len(texts), 512):
-            found += coder(tokenizer).encode(texts.slice(start, 512).to_pylist())
-        ends = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
+        return _as_lists(_encoded(texts, tokenizer))
 
     return ids(text)
 
 
+def _encoded(texts: pa.Array, tokenizer: str) -> list[bytes]:
+    found = []
+    for start in range(0, len(texts), 512):
+        found += coder(tokenizer).encode(texts.slice(start, 512).to_pylist())
+    return found
+
+
+def _as_lists(packed: list[bytes]) -> pa.Array:
+    ends = np.concatenate([[0], np.cumsum([len(f) // 4 for f in packed])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype="<i4")))
+
+
+def encode_and_decode(text: Column, tokenizer: str) -> Column:
+    """The ``ids`` of each text and the ``decoded`` text that they stand for.  Both in one
+    step: as two columns, :func:`encode` would run again for :func:`decode`."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        packed = _encoded(texts, tokenizer)
+        decoded = [coder(tokenizer).decode(np.frombuffer(ids, dtype="<u4")) for ids in packed]
+        return pa.StructArray.from_arrays([_as_lists(packed), pa.array(decoded, pa.string())], names=["ids", "decoded"])
+
+    return both(text)
+
+
 def encode_packed(text: Column, tokenizer: str) -> Column:
     """Ids of each text as binary: little-endian unsigned 32-bit integers."""
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        found = []
-        for start in range(0, len(texts), 512):
-            found += coder(tokenizer).encode(texts.slice(start, 512).to_pylist())
-        return pa.array(found, type=pa.binary())
+        return pa.array(_encoded(texts, tokenizer), type=pa.binary())
 
     return ids(text)
 

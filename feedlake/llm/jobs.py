@@ -54,10 +54,10 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and digest of the text they decode to."""
     path = tokenizer_path("byte_bpe_50k.json")
-    ids = documents(spark, sf_dir).select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+    found = documents(spark, sf_dir).select("doc_id", bpe.encode_and_decode(F.col("text"), path).alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(",", F.col("found.ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,6 +39,12 @@ def test_decoding_returns_the_text(odd):
         assert row.back == (row.text or "")
 
 
+def test_encoding_and_decoding_in_one_step_agree_with_both(odd):
+    path = tokenizer("byte_bpe_50k.json")
+    for row in odd.select("text", bpe.encode(F.col("text"), path).alias("ids"), bpe.encode_and_decode(F.col("text"), path).alias("both")).collect():
+        assert row.both.ids == row.ids and row.both.decoded == (row.text or "")
+
+
 def test_shards_keep_equal_texts_together_and_number_their_rows(odd):
     rows = sharding.shard_documents(odd, 3).collect()
     assert len(rows) == len(ODD_TEXTS)
