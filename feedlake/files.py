@@ -23,6 +23,12 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in system.listStatus(where)) if system.exists(where) else []
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the same run has made."""
+    system, where = _at(spark, folder)
+    system.delete(where, True)
+
+
 def put_in_place(spark: SparkSession, new: str, path: str) -> None:
     """Move a complete folder to ``path``.  What was there is kept beside it, under a new name."""
     system, where = _at(spark, path)
