@@ -3,19 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.session import cut_lineage
+from feedlake import files
+from feedlake.session import cut_lineage, scratch_path
 
 ROWS_PER_CELL = 20_000
 EDGES_IN_ONE_TASK = 200_000
 BROADCAST_ROWS = 500_000
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``rows`` stored in the shared folder until the block ends.  What is made of them and
+    outlives the block must be stored itself."""
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        files.remove(spark, path)
+
+
 def join_notes(docs: DataFrame, notes: DataFrame, how: str) -> DataFrame:
     """Join documents with a few short columns per ``doc_id``.  The notes are stored and
     counted first: up to ``BROADCAST_ROWS`` they go to the documents, so that whole texts

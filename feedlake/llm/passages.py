@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.common import connected_components, join_notes, local_components
+from feedlake.llm.common import connected_components, join_notes, local_components, temporary_table
 from feedlake.session import cut_lineage
 
 MIN_WORDS = 40
@@ -150,11 +150,6 @@ def repeated_runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
                     own = np.unique(_anchors(words))
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), doc_id.as_py())), pa.array(own)], names=["doc_id", "anchor"])
 
-    anchors = cut_lineage(texts.mapInArrow(anchor, "doc_id long, anchor long"))
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    notes = (anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-             .join(gone.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "equal")).alias("gone")), "doc_id", "left"))
-
     def window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, wanted, gone in zip(*batch.columns):
@@ -170,8 +165,17 @@ def repeated_runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
                     [pa.array(np.full(len(hashes), doc_id.as_py())), pa.array(starts[asked].astype(np.int32)), pa.array(ends[asked].astype(np.int32)),
                      pa.array(hashes)], names=["doc_id", "start", "end", "content"])
 
-    windows = cut_lineage(join_notes(texts, notes, "inner").select("doc_id", "text", "anchors", "gone")
-                          .mapInArrow(window, "doc_id long, start int, end int, content long"))
+    with temporary_table(texts.mapInArrow(anchor, "doc_id long, anchor long"), "anchors") as anchors:
+        shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
+        notes = (anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+                 .join(gone.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "equal")).alias("gone")), "doc_id", "left"))
+        marked = join_notes(texts, notes, "inner").select("doc_id", "text", "anchors", "gone")
+    with temporary_table(marked.mapInArrow(window, "doc_id long, start int, end int, content long"), "windows") as windows:
+        return cut_lineage(_joined_windows(windows))
+
+
+def _joined_windows(windows: DataFrame) -> DataFrame:
+    """Runs of the windows whose content is in several documents."""
     first = (windows.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
              .where("last > first.doc_id").select("content", "first"))
     removed = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
@@ -192,7 +196,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``start``, ``end``, ``first_doc_id`` (where the passage stands first)
     and ``removed`` (false for that place alone).  Passages of one document may overlap.
     """
-    found = cut_lineage(repeated_paragraphs(docs))
+    found = repeated_paragraphs(docs)
     gone = found.where("removed").select("doc_id", "start", "end", "equal")
     return found.drop("equal").union(repeated_runs(docs, gone))
 
@@ -232,7 +236,7 @@ def _links_left(members: DataFrame, joined: DataFrame, sets: DataFrame) -> DataF
     A component with many members in a bucket has blocks of its own, which are not compared
     with each other, so a large group of near copies costs as much as it has members.
     """
-    known = members.join(joined, "content", "left").select("content", "bucket", F.coalesce("component", "content").alias("component"))
+    known = cut_lineage(members.join(joined, "content", "left").select("content", "bucket", F.coalesce("component", "content").alias("component")))
     mixed = known.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("bucket")
     known = cut_lineage(known.join(mixed, "bucket"))
     large = (known.groupBy("bucket", "component").agg(F.count("*").alias("n")).where(F.col("n") >= BLOCK)
@@ -251,7 +255,12 @@ def _links_left(members: DataFrame, joined: DataFrame, sets: DataFrame) -> DataF
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """The paragraphs among ``repeated_passages``, and whether each is ``equal`` to the first
     of its cluster."""
-    found = cut_lineage(paragraphs(docs))
+    with temporary_table(paragraphs(docs), "paragraphs") as found:
+        return cut_lineage(_clustered(found))
+
+
+def _clustered(found: DataFrame) -> DataFrame:
+    """Those of ``paragraphs`` whose cluster is in several documents."""
     members = found.select("content", "bands").dropDuplicates(["content"]).select("content", F.explode("bands").alias("bucket"))
     masked = [F.col("content").bitwiseXOR(F.lit(m)) for m in MASKS]
     ends = [end(x).alias(f"l{i}{end.__name__}") for i, x in enumerate(masked) for end in (F.min, F.max)]
