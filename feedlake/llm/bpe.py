@@ -4,7 +4,8 @@ Texts are cut at white space into chunks that a tokenizer treats independently.
 Chunks a worker has not met are encoded together: the symbols of all their words
 lie in one flat array, and each merge round finds the lowest-ranked adjacent pair
 of every word by binary search over the sorted pair keys.  A bounded cache keeps
-the ids of chunks already met.
+the ids of chunks already met; it empties once a worker has other work, as workers
+outlive the job that filled it.
 
 Null texts encode like empty ones, to no ids.
 """
@@ -15,6 +16,8 @@ import functools
 import itertools
 import json
 import re
+import threading
+import time
 import unicodedata
 
 import numpy as np
@@ -30,6 +33,7 @@ _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _NO_PAIR = np.iinfo(np.int32).max
 CACHED_CHUNKS = 300_000
+IDLE_SECONDS = 10
 
 
 def byte_symbols() -> list[str]:
@@ -73,9 +77,30 @@ class BytePairCoder:
         for token, i in self.specials.items():
             self._bytes[i] = token.encode()
         self._cache: dict[str, bytes] = {}
+        self._in_use = threading.Lock()
+        self._last_used = time.monotonic()
+        self._watched = False
+
+    def _forget_when_idle(self) -> None:
+        while True:
+            time.sleep(IDLE_SECONDS)
+            with self._in_use:
+                if time.monotonic() - self._last_used >= IDLE_SECONDS:
+                    self._cache, self._watched = {}, False
+                    return
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
+        with self._in_use:
+            if not self._watched:
+                self._watched = True
+                threading.Thread(target=self._forget_when_idle, daemon=True).start()
+            try:
+                return self._encode(texts)
+            finally:
+                self._last_used = time.monotonic()
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self._cache) > CACHED_CHUNKS:  # the chunks met first are the most frequent ones
             self._cache = dict(itertools.islice(self._cache.items(), CACHED_CHUNKS // 2))
         parts = [self._chunks(t) if t else [] for t in texts]

@@ -1,6 +1,7 @@
 """Operators on small tables, against brute force and exact round trips.  All texts are made up."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -45,6 +46,17 @@ def test_encoding_and_decoding_in_one_step_agree_with_both(odd):
         assert row.both.ids == row.ids and row.both.decoded == (row.text or "")
 
 
+def test_an_idle_encoder_forgets_and_goes_on(monkeypatch):
+    monkeypatch.setattr(bpe, "IDLE_SECONDS", 0.05)
+    coder = bpe.BytePairCoder(tokenizer("byte_bpe_50k.json"))
+    for _ in range(3):
+        first = coder.encode(["some words", "more words"])
+        assert coder._cache
+        time.sleep(0.3)
+        assert not coder._cache and coder.encode(["some words", "more words"]) == first
+        time.sleep(0.3)
+
+
 def test_shards_keep_equal_texts_together_and_number_their_rows(odd):
     rows = sharding.shard_documents(odd, 3).collect()
     assert len(rows) == len(ODD_TEXTS)
