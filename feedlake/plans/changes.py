@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.functions import pyliteral
 from feedlake.operators import cdc
 from feedlake.session import scratch_path
 from feedlake.sources.tables import read_table
@@ -82,6 +83,12 @@ def inserted_links(spark: SparkSession, root: str) -> DataFrame:
     return links
 
 
+def link_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Inserted posts whose attachments text cannot be parsed, as the link stream sets them aside."""
+    rows, _ = cdc.created_rows(_records(spark, root))
+    return pyliteral.with_decoded(rows).where("malformed").select(*cdc.RECORD_KEYS, "id_increment", "attachments")
+
+
 # ------------------------------------------------------ results as SQL
 # DuckDB over the same tables (views named after them).
 

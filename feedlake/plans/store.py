@@ -97,6 +97,13 @@ def posts_replica(spark: SparkSession, root: str, target: str | None = None) ->
     return replica.update_replica(table_stream(spark, root, "change_records"), target or scratch_path(spark, "replica"))
 
 
+def replica_drift(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Compare the posts table with the copy kept from its change topic."""
+    target = target or scratch_path(spark, "replica")
+    posts_replica(spark, root, target)
+    return replica.drift(read_table(spark, root, "posts"), target)
+
+
 # The labelled dataset, as DuckDB states it over the same tables.
 LABELLED_IMAGES_SQL = """
 SELECT i.target, i.id, i.id_increment, i.path, p.domain, p.date, p.text, p.likes_count, i.content

@@ -85,11 +85,31 @@ def start_replica(records: DataFrame, folder: str, available_now: bool = False,
     return started
 
 
+def _newest(spark: SparkSession, folder: str) -> DataFrame:
+    """The last change taken of every row: its ``op`` and the ``row`` it left."""
+    changes = spark.read.schema(CHANGE).parquet(f"{folder}/changes")
+    newest = changes.groupBy("id_increment").agg(F.max_by(F.struct("op", "image"), F.struct(*POSITION)).alias("c"))
+    return newest.select("id_increment", "c.op", F.from_json("c.image", IMAGE).alias("row"))
+
+
 def read_replica(spark: SparkSession, folder: str) -> DataFrame:
     """The posts table as of the last change taken."""
-    changes = spark.read.schema(CHANGE).parquet(f"{folder}/changes")
-    newest = changes.groupBy("id_increment").agg(F.max_by(F.struct("op", "image"), F.struct(*POSITION)).alias("c")).where("c.op <> 'd'")
-    return newest.select(F.from_json("c.image", IMAGE).alias("row")).select("row.*")
+    return _newest(spark, folder).where("op <> 'd'").select("row.*")
+
+
+def drift(posts: DataFrame, folder: str) -> DataFrame:
+    """Rows on which the posts table and its copy disagree, and how: ``deleted`` or
+    ``uncaptured`` if only the table has them, ``extra`` if only the copy has, and
+    ``differs`` with the names of the columns in ``changed``."""
+    columns = [c for c in schemas.POSTS.names if c != "id_increment"]
+    table = posts.select("id_increment", F.struct(*columns).alias("stored"))
+    both = table.join(_newest(posts.sparkSession, folder), "id_increment", "full")
+    differing = F.concat_ws(",", *(F.when(~F.col("stored")[c].eqNullSafe(F.col("row")[c]), c) for c in columns))
+    status = (F.when(F.col("stored").isNull(), F.when(F.col("op") != "d", "extra"))
+              .when(F.col("op").isNull(), "uncaptured").when(F.col("op") == "d", "deleted").when(differing != "", "differs"))
+    changed = F.when(F.col("status") == "differs", differing).otherwise("")
+    domain = F.when(F.col("stored").isNull(), F.col("row.domain")).otherwise(F.col("stored.domain"))
+    return both.withColumn("status", status).where("status IS NOT NULL").select("id_increment", domain.alias("domain"), "status", changed.alias("changed"))
 
 
 def read_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from feedlake import schemas
 from feedlake.operators import cdc
+from feedlake.plans import changes, store
 from feedlake.session import scratch_path
 from feedlake.sources.tables import read_table
 from feedlake.streaming import replica
 from tests.conftest import table_folder
+from tests.test_attachments import parse_with_python
 
 FIELDS = [name for name, _ in cdc.CREATED_ROW_COLUMNS]
 
@@ -84,3 +86,33 @@ def test_an_empty_topic_gives_an_empty_copy(spark):
     queue = scratch_path(spark, "changes")
     spark.createDataFrame([], schemas.CHANGE_RECORDS).write.parquet(queue)
     assert replica.update_replica(stream(spark, queue), scratch_path(spark, "replica")).count() == 0
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_drift_names_every_disagreement(spark, name):
+    root = table_folder(name)
+    copy = expected_copy(read_table(spark, root, "change_records").collect())
+    images = {json.loads(bytes(r.value))["payload"]["before"]["id_increment"] for r in read_table(spark, root, "change_records").collect()
+              if r.value and r.topic == cdc.POSTS_TOPIC and b'"op":"d"' in bytes(r.value)}
+    columns = schemas.POSTS.names
+    posts = {r.id_increment: tuple(r) for r in read_table(spark, root, "posts").collect()}
+    expected = {}
+    for key in posts.keys() | copy.keys():
+        if key not in posts:
+            expected[key] = copy[key][2], "extra", ""
+        elif key not in copy:
+            expected[key] = posts[key][2], "deleted" if key in images else "uncaptured", ""
+        elif changed := [c for c, a, b in zip(columns, posts[key], copy[key]) if a != b]:
+            expected[key] = posts[key][2], "differs", ",".join(changed)
+    found = store.replica_drift(spark, root).collect()
+    assert {r.id_increment: tuple(r)[1:] for r in found} == expected and len(found) == len(expected)
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_link_rejects_are_the_inserted_posts_that_do_not_parse(spark, name):
+    expected = set()
+    for r in read_table(spark, table_folder(name), "change_records").where(F.col("topic") == cdc.POSTS_TOPIC).collect():
+        payload = (json.loads(bytes(r.value)) or {}).get("payload") if r.value else None
+        if payload and payload["op"] == "c" and parse_with_python(payload["after"]["attachments"])[0] == "reject":
+            expected.add((r.topic, r.partition, r.offset, payload["after"]["id_increment"], payload["after"]["attachments"]))
+    assert {tuple(r) for r in changes.link_rejects(spark, table_folder(name)).collect()} == expected
