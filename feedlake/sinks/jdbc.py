@@ -4,8 +4,7 @@ JDBC source and sink.
 Reads are split over ``num_partitions`` range queries on a numeric column
 when one is given (``id_increment`` for posts), so a large table is not read
 by a single task.  Appends write each Spark partition in its own
-transaction; a round is made idempotent by its ``round_id`` column
-(``delete_round`` before re-appending).
+transaction.
 """
 
 from __future__ import annotations
