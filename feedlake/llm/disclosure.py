@@ -1,10 +1,13 @@
 """Personal data in texts, and the terms around it that would give it away.
 
 Addresses and numbers are found by pattern.  Each is a protected entity.  A term is
-disclosive when it keeps turning up in paragraphs (lines) with one entity and seldom in
-others: counts over the whole corpus estimate how uncertain the entity is once the term is
-known, and terms that leave less than ``LEAST_UNCERTAINTY`` bits are removed wherever they
-stand, in every text.
+disclosive when it keeps turning up in paragraphs with one entity and seldom in others:
+counts over the whole corpus estimate how uncertain the entity is once the term is known,
+and terms that leave less than ``LEAST_UNCERTAINTY`` bits are removed wherever they stand,
+in every text.  A name that an address spells out is tied to it from its first use on; other
+terms must turn up beside the entity in ``LEAST_CONTEXTS`` different paragraphs.
+
+A paragraph is a line, or a stretch of at most ``LONGEST_PARAGRAPH`` characters of one.
 
 All work is done by built-in column functions.
 """
@@ -30,6 +33,7 @@ NEEDS = {"email": "@", "phone": "+"}
 TERM_CHARACTERS = r"\p{L}\p{N}_"
 LEAST_CONTEXTS = 3
 LEAST_UNCERTAINTY = 1.0
+LONGEST_PARAGRAPH = 2000
 
 
 def _located(text: Column, pattern: str | Column) -> Column:
@@ -84,21 +88,41 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(text, f"[^{TERM_CHARACTERS}]+"), lambda w: w != ""))
 
 
+def _paragraphs(text: Column) -> Column:
+    """Lines; longer ones are cut between words, or anywhere if a word is too long itself."""
+    stretch = rf".{{1,{LONGEST_PARAGRAPH - 1}}}(?:\s|$)|.{{1,{LONGEST_PARAGRAPH}}}"
+    return F.flatten(F.transform(F.split(text, "\n"), lambda line: F.when(
+        F.length(line) > LONGEST_PARAGRAPH, F.regexp_extract_all(line, F.lit(f"(?s){stretch}"), F.lit(0))).otherwise(F.array(line))))
+
+
+def _names(entity: Column) -> Column:
+    """Hashes of the names that an address spells out before its @; none for numbers."""
+    user = F.when(F.contains(entity, F.lit("@")), F.substring_index(entity, "@", 1)).otherwise("")
+    return F.transform(F.array_distinct(F.regexp_extract_all(user, F.lit(r"\p{L}{2,}"), F.lit(0))), lambda n: F.xxhash64(n))
+
+
 def disclosive_terms(docs: DataFrame) -> DataFrame:
     """``word``: hashes of the lower-case terms that disclose an entity."""
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).select("line", entities(F.col("line")).alias("entities"))
+    lines = docs.select(F.explode(_paragraphs(F.col("text"))).alias("line")).select("line", entities(F.col("line")).alias("entities"))
     # Words inside an entity are no terms; no entity goes beyond its line.
     blank = F.aggregate("entities", F.col("line"), lambda line, e: F.concat(
         F.substring(line, F.lit(1), e["start"]), F.repeat(F.lit(" "), e["end"] - e["start"]), F.substring(line, e["end"] + 1, F.length(line))))
     words = F.array_distinct(F.transform(_words(blank), lambda w: F.xxhash64(F.lower(w))))
     lines = lines.select(F.array_distinct(F.transform("entities", lambda e: F.lower(e["value"]))).alias("entities"), words.alias("words"))
     beside = (lines.select(F.explode("entities").alias("entity"), F.xxhash64("words").alias("context"), "words")
-              .select("entity", "context", F.explode("words").alias("word")))
+              .withColumn("names", _names(F.col("entity")))
+              .select("entity", "context", "words", "names", F.explode(F.array_union("words", "names")).alias("word"))
+              .withColumn("named", F.array_contains("names", F.col("word")))
+              .withColumn("stands", F.when(F.col("named"), F.array_contains("words", F.col("word")).cast("int")).otherwise(1)))
     # Copies of one paragraph are one context, but each counts as an occurrence.
-    often = (beside.groupBy("entity", "word", "context").agg(F.count("*").alias("n"))
-             .groupBy("entity", "word").agg(F.sum("n").alias("beside"), F.count("*").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS))
+    often = (beside.groupBy("entity", "word", "context").agg(F.count("*").alias("n"), F.sum("stands").alias("stands"), F.max("named").alias("named"))
+             .groupBy("entity", "word").agg(F.sum("n").alias("beside"), F.sum("stands").alias("stands"), F.max("named").alias("named"),
+                                            F.count("*").alias("contexts"))
+             .where((F.col("contexts") >= LEAST_CONTEXTS) | F.col("named")))
     corpus = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("anywhere"))
-    return often.join(corpus, "word").where(F.log2(F.col("anywhere") / F.col("beside")) < LEAST_UNCERTAINTY).select("word").distinct()
+    # An address says its names even where they don't stand beside it as words.
+    said = F.col("anywhere") + F.col("beside") - F.col("stands")
+    return often.join(corpus, "word").where(F.log2(said / F.col("beside")) < LEAST_UNCERTAINTY).select("word").distinct()
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
@@ -134,16 +158,19 @@ def written(spans: Column) -> Column:
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents with each entity generalised to its kind, such as ``[email]``, and
     disclosive terms to ``[term]``; other text and columns stay as they are."""
-    spans = find_disclosures(docs).where(F.size("spans") > 0).select("doc_id", F.reverse("spans").alias("_spans"))
+    spans = find_disclosures(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_spans"))
     kinds = F.array(*map(F.lit, KINDS))
 
     def replace(done: Column, s: Column) -> Column:
-        # From the last span to the first; what overlaps a later span ends where that begins.
-        end = F.least(s["end"], done["from"])
-        text = F.concat(F.substring(done["text"], F.lit(1), s["start"]), F.lit("["), F.element_at(kinds, s["order"] + 1), F.lit("]"),
-                        F.substring(done["text"], end + 1, F.length(done["text"])))
-        return F.struct(text.alias("text"), s["start"].alias("from"))
+        # ``to`` is where all spans so far have ended; what lies between it and the next one stays.
+        between = F.substring(F.col("text"), done["to"] + 1, F.greatest(s["start"] - done["to"], F.lit(0)))
+        marker = F.concat(F.lit("["), F.element_at(kinds, s["order"] + 1), F.lit("]"))
+        return F.struct(F.concat(done["pieces"], F.array(between, marker)).alias("pieces"), F.greatest(done["to"], s["end"]).alias("to"))
+
+    def finish(done: Column) -> Column:
+        return F.concat(F.array_join(done["pieces"], ""), F.substring(F.col("text"), done["to"] + 1, F.length("text")))
 
-    text = F.aggregate("_spans", F.struct(F.col("text").alias("text"), F.lit(2**31 - 1).alias("from")), replace)["text"]
+    start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("to"))
+    text = F.aggregate("_spans", start, replace, finish)
     joined = join_notes(docs, spans, "left")
     return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(text)).select(docs.columns)

@@ -1,6 +1,7 @@
 """Operators on small tables, against brute force and exact round trips.  All texts are made up."""
 
 import os
+import re
 import time
 
 import numpy as np
@@ -189,6 +190,48 @@ def test_short_and_distant_terms_are_removed_in_every_text(spark):
     assert clean[4] == "far away x9" and clean[13] == "ask [term], not Lina" and clean[14] == "[email]"
 
 
+def plain_spans(text):
+    """Entities by Python's own patterns, checked one by one."""
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    digits = lambda v: re.sub("[^0-9]", "", v)
+    kinds = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15)]
+    found = [(m.start(), i, m.end(), kind) for i, (kind, pattern, valid) in enumerate(kinds)
+             for m in re.finditer(pattern, text or "") if valid(m.group())]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+
+
+def test_entities_equal_plain_patterns(spark):
+    # Made-up numbers and addresses, whole and broken, joined at random.
+    parts = ["ann@mail.example", "a@b", "@", ".", "x.y@z-1.example.", "10.0.0.1", "1.2.3.4.5.6.7.8", "256.1.1.1", "010.020.030.040", "4111 1111 1111 1111",
+             "4111-1111-1111-1112", "0329408264589786", "+1 (162) 555-6820", "+44 20", "+", "7", " ", "é", "😀", "\n", "word"]
+    rng = np.random.default_rng(8)
+    texts = [None, ""] + ["".join(rng.choice(parts, rng.integers(1, 12))) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.select("text", disclosure.written(disclosure.entities(F.col("text"))).alias("spans")).collect()
+    assert all((r.spans or "") == plain_spans(r.text) for r in found)
+
+
+def test_names_spelled_out_by_an_address_go_at_once(spark):
+    # Made-up names; each address occurs once.
+    texts = ["Anna Bergson answers at anna.bergson7@mail.example today", "info is at info@mail.example", "more info today", "info answers at noon", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
+    assert clean == {0: "[term] [term] answers at [email] today", 1: "info is at [email]", **{i: texts[i] for i in range(2, 6)}}
+
+
+def test_a_line_of_very_many_addresses(spark):
+    # Made-up addresses.
+    line = " ".join(f"u{i}@mail.example seen" for i in range(3_000))
+    clean = disclosure.sanitise(spark.createDataFrame([(1, line), (2, "seen")] + [(i, "seen here") for i in range(3, 300)], "doc_id long, text string"))
+    assert clean.where("doc_id = 1").first().text.count("[email]") == 3_000
+
+
 def test_grammar_tells_denied_and_reported_matches():
     run = lambda *symbols: [m for _, m in transducers.grammar().run(symbols) if m in transducers.MATCHES]
     assert run("word", "insult") == ["insult"]
@@ -217,6 +260,12 @@ def test_language_model_counts_exactly_and_prefers_known_text(spark):
     assert found[102].score / 4 > found[100].score / 3
 
 
+def test_scores_are_log_probabilities(spark):
+    for texts in ([""] * 100, ["one"] * 7 + ["one one one"] * 5 + [None]):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        assert all(r.score <= 0 and r.base_score <= 0 for r in language_model.score_texts(docs, F.lit(True)).collect())
+
+
 def test_vector_links_and_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(300, 16))
