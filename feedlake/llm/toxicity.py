@@ -22,7 +22,6 @@ from feedlake.llm.transducers import MATCHES, Transducer, grammar
 
 #: At most so many labelled texts are learned from, chosen by the hash of their ids.
 MOST_TRAINING_ROWS = 20_000
-MOST_INSULTS = 20_000
 STEM_LENGTHS = (4, 5, 6)
 MOST_KNOWN_WORDS = 200_000
 PUNCTUATION = ".,;:!?\"'()[]|«»¡¿…"
@@ -98,7 +97,8 @@ def _grammar() -> Transducer:
 
 def learn_insults(labelled: DataFrame) -> dict[str, float]:
     """Words and stems that mark toxic texts, with their log odds.  One is kept if its
-    toxic texts can't be explained by chance, given how many candidates there are."""
+    toxic texts can't be explained by chance, given how many candidates there are.  The
+    labelled texts are a bounded sample, so what is kept of them fits in memory."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, clean = Counter(), Counter()
@@ -119,7 +119,7 @@ def learn_insults(labelled: DataFrame) -> dict[str, float]:
     odds = F.log((F.col("toxic") + 0.5) / (all_toxic + 1) / ((F.col("clean") + 0.5) / (all_clean + 1)))
     evidence = F.col("toxic") * odds - F.log(F.lit(1e6))
     kept = (counted.where((F.col("toxic") > 3) & (F.col("toxic") > 4 * F.col("clean"))).where((evidence > 0) & (odds > 2))
-            .select("stem", odds.alias("odds"), evidence.alias("evidence")).orderBy(F.desc("evidence"), "stem").limit(MOST_INSULTS))
+            .select("stem", odds.alias("odds")))
     return {r["stem"]: r["odds"] for r in kept.collect()}
 
 
