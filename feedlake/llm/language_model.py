@@ -56,6 +56,12 @@ def level(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
+def typical_count(levels: np.ndarray) -> np.ndarray:
+    """The count that stands for all counts of a level; 0 for level 0."""
+    middle = LEVEL_BASE ** (levels - 1.0) * np.where(levels > 2, (1 + LEVEL_BASE) / 2, 1)
+    return np.where(levels > 0, middle, 0)
+
+
 class CountFilter:
     """The parts of the filter one after the other; ``starts`` in bits."""
 
@@ -95,8 +101,7 @@ class CountFilter:
             left = left[held]
             levels[left] = member
             member += 1
-        middle = LEVEL_BASE ** (levels - 1) * np.where(levels > 2, (1 + LEVEL_BASE) / 2, 1)
-        return np.where(levels > 0, middle, 0)
+        return typical_count(levels)
 
 
 def _grouped(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -189,6 +194,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                                 keys[order], common.column(1).to_numpy()[order]))
     n, types, unseen = total["tokens"], total["types"], (total["once"] + 1) / (total["tokens"] + 2)
     unit = float(np.log10(n + types + 1))
+    # Quantised counts add up to this instead of ``n``; shares of it never add up to more than 1.
+    mass = max(1.0, sum(row["n"] * float(typical_count(np.array(row["level"]))) for row in by_level))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, sizes, known, known_counts = shared.value
@@ -206,7 +213,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 single = looked_up(tokens)
                 before = np.append(looked_up(np.array([_END])), single[:-1])
                 pair = np.minimum(looked_up(pair_hashes(tokens)), before)
-                alone = np.where(single > 0, (1 - unseen) * single / max(n, 1), unseen)
+                alone = np.where(single > 0, (1 - unseen) * np.minimum(single / mass, 1), unseen)
                 weight = np.where(before > 0, PAIR_WEIGHT, 0)
                 chance = weight * pair / np.maximum(before, 1) + (1 - weight) * alone
                 at = np.minimum(np.searchsorted(known, tokens), max(0, len(known) - 1))
