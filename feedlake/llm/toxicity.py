@@ -23,7 +23,9 @@ from feedlake.llm.transducers import MATCHES, Transducer, grammar
 #: At most so many labelled texts are learned from, chosen by the hash of their ids.
 MOST_TRAINING_ROWS = 20_000
 STEM_LENGTHS = (4, 5, 6)
-MOST_KNOWN_WORDS = 200_000
+MOST_KNOWN_WORDS = 50_000
+#: Partial counts are handed on when a task holds so many words and stems.
+MOST_COUNTED = 50_000
 PUNCTUATION = ".,;:!?\"'()[]|«»¡¿…"
 CLAUSE_ENDS = (".", "!", "?", ";", ":")
 
@@ -100,14 +102,21 @@ def learn_insults(labelled: DataFrame) -> dict[str, float]:
     toxic texts can't be explained by chance, given how many candidates there are.  The
     labelled texts are a bounded sample, so what is kept of them fits in memory."""
 
+    def rows(toxic: Counter, clean: Counter) -> pa.RecordBatch:
+        words = list(toxic.keys() | clean.keys())
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([toxic[w] for w in words], pa.int64()),
+                                           pa.array([clean[w] for w in words], pa.int64())], names=["stem", "toxic", "clean"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, clean = Counter(), Counter()
         for batch in batches:
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                (toxic if label else clean).update({s for w in set((text or "").lower().split()) for s in stems(bare(w)) if len(s) > 2})
-        words = list(toxic | clean)
-        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([toxic[w] for w in words], pa.int64()),
-                                          pa.array([clean[w] for w in words], pa.int64())], names=["stem", "toxic", "clean"])
+            for text, label in zip(batch.column(0), batch.column(1)):
+                words = set((text.as_py() or "").lower().split())
+                (toxic if label.as_py() else clean).update({s for w in words for s in stems(bare(w)) if len(s) > 2})
+                if len(toxic) + len(clean) > MOST_COUNTED:
+                    yield rows(toxic, clean)
+                    toxic, clean = Counter(), Counter()
+        yield rows(toxic, clean)
 
     texts = labelled.groupBy("toxic").count().collect()
     size = {bool(r["toxic"]): r["count"] for r in texts}
@@ -143,7 +152,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_TRAINING_ROW
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.features(t).tolist() for t in batch.column(0).to_pylist()]
+            found = [model.features(t.as_py()).tolist() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.float64())), batch.column(1)], names=["features", "toxic"])
 
     rows = labelled.mapInArrow(measure, "features array<double>, toxic int").groupBy("features", "toxic").count().collect()
