@@ -26,6 +26,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlake.llm.common import return_memory
+
 # White space as the tokenizers see it: Python's \s also takes the four separators
 # U+001C to U+001F, which split patterns count as symbols.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -33,7 +35,7 @@ _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _NO_PAIR = np.iinfo(np.int32).max
 CACHED_CHUNKS = 300_000
-IDLE_SECONDS = 10
+IDLE_SECONDS = 3
 
 
 def byte_symbols() -> list[str]:
@@ -87,6 +89,7 @@ class BytePairCoder:
             with self._in_use:
                 if time.monotonic() - self._last_used >= IDLE_SECONDS:
                     self._cache, self._watched = {}, False
+                    return_memory()
                     return
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -18,6 +19,14 @@ EDGES_IN_ONE_TASK = 200_000
 BROADCAST_ROWS = 500_000
 
 
+def return_memory() -> None:
+    """Give freed memory of this worker back to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 @contextmanager
 def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """``rows`` stored in the shared folder until the block ends.  What is made of them and
