@@ -15,8 +15,9 @@ Rows are written under the round id first; the new cursor version is
 published afterwards in one write, so a failure in between repeats the round
 (replacing its rows) instead of losing or doubling posts.
 
-Rounds run one after another on the driver; each is a set of Spark jobs whose
-inputs are the previous round's written tables, so lineage never grows.
+Repeated rounds are one set of Spark jobs, however many snapshots a wall has: the
+cursors that each snapshot is met with are worked out first, from the dates of the
+posts alone, and then all snapshots are read at once.
 """
 
 from __future__ import annotations
@@ -69,23 +70,28 @@ def stored_columns(post: Column, item: Column, is_original: Column, target: Colu
 
 
 def round_rows(page: DataFrame, cursors: DataFrame, stored_max: Column) -> DataFrame:
-    """Rows a round stores, with insert ids and their wall position."""
+    """Rows a round stores, with insert ids and their wall position.  Where ``cursors``
+    has a ``round_no``, the ids rise by it first."""
     rows = ops.expand_for_storage(page)
-    rows = rows.join(cursors.select("domain", F.col("type").alias("target")), "domain")
+    first = [c for c in ["round_no"] if c in cursors.columns]
+    keys = ops.cursor_keys(cursors)
+    rows = rows.join(cursors.select(*keys, *first, F.col("type").alias("target")), keys)
     is_original = F.col("sub") == 0
     post = F.when(is_original, F.get(F.col("item.copy_history"), 0)).otherwise(
         F.col("item").dropFields("copy_history"))
     cols = stored_columns(post, F.col("item"), is_original, F.col("target"))
-    flat = rows.select("snapshot_id", "phase", "pos", "sub", *cols)
-    return ops.assign_post_ids(flat, stored_max)
+    flat = rows.select(*first, "snapshot_id", "phase", "pos", "sub", *cols)
+    return ops.assign_post_ids(flat, stored_max, (*first, *ops.SNAPSHOT_KEYS, "phase", "pos", "sub"))
 
 
 def run_round(spark: SparkSession, root: str, pages: DataFrame | None, cursor_store: sink.CursorStore,
               posts_path: str, batch: int = ops.DEFAULT_BATCH,
-              positions: DataFrame | None = None, wall_lengths: DataFrame | None = None) -> tuple[DataFrame, int]:
+              positions: DataFrame | None = None, wall_lengths: DataFrame | None = None,
+              cursors: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Run one round over ``pages`` (one snapshot per domain), or over resolved
-    ``positions`` with the ``wall_lengths`` of their snapshots.  Returns the
-    rows written for the round and the number of cursors that moved.
+    ``positions`` with the ``wall_lengths`` of their snapshots.  These may be several
+    snapshots per domain if ``cursors`` has the cursor that each is met with.  Returns
+    the rows written for the round and the number of cursors that moved.
 
     The round id is the cursor version the round starts from: a round that
     failed before publishing its cursors is rerun under the same id and
@@ -95,12 +101,14 @@ def run_round(spark: SparkSession, root: str, pages: DataFrame | None, cursor_st
     round_id = f"from-v{version:09d}"
     stored_max = _stored_max(spark, root, posts_path, round_id)
     cursor_table = cursor_store.read(version)
-    frames = round_frames(cursor_table, pages, item_schema=schemas.WALL_POST, batch=batch, positions=positions)
+    frames = round_frames(cursor_table, pages, item_schema=schemas.WALL_POST, batch=batch, positions=positions,
+                          cursors=cursors)
     lengths = wall.wall_lengths(pages) if wall_lengths is None else wall_lengths
     steps = materialize(ops.round_steps(frames.positions, frames.shifted, frames.head, lengths, batch), "steps")
     rows = round_rows(ops.round_page(frames.positions, steps), frames.cursors, stored_max)
-    sink.append_posts(rows.drop("snapshot_id", "phase", "pos", "sub"), posts_path, round_id)
-    updates = steps.select("domain", "offset", "last_post_timestamp")
+    sink.append_posts(rows.drop("round_no", "snapshot_id", "phase", "pos", "sub"), posts_path, round_id)
+    updates = (steps.groupBy("domain").agg(F.max_by(F.struct("offset", "last_post_timestamp"), "snapshot_id").alias("last"))
+               .select("domain", "last.*"))
     old = ops.consistent_cursors(cursor_table).select("domain", F.col("offset").alias("o0"),
                                                       F.col("last_post_timestamp").alias("t0"))
     moved = (updates.join(old, "domain")
@@ -152,23 +160,19 @@ def crawl_catchup(spark: SparkSession, root: str, target: str | None = None, max
     A round in which no cursor moves, as after failed pages, does not end the
     run: a later snapshot may hold new posts.
 
-    The pages of all snapshots are parsed once: resolved positions are
-    written partitioned by round number, and each round reads only its own
-    partition."""
+    The posts of all rounds are stored together, with the insert ids that they would
+    get round by round; then the last cursors are published."""
     store, posts_path = _prepare(spark, root, target)
     pages = read_table(spark, root, "wall_pages")
     order = snapshot_order(pages)
-    resolved = wall.wall_positions(pages, schemas.WALL_POST).join(order, ["domain", "snapshot_id"])
-    folder = scratch_path(spark, "positions-by-round")
-    resolved.write.partitionBy("round_no").parquet(folder)
-    by_round = spark.read.schema(resolved.schema).parquet(folder)
-    lengths = materialize(wall.wall_lengths(pages), "wall-lengths")
-    last = order.select(F.max("round_no")).first()[0] or 0
     if max_rounds is not None:
-        last = min(last, max_rounds)
-    for r in range(1, last + 1):
-        positions = by_round.where(F.col("round_no") == r).drop("round_no")
-        run_round(spark, root, None, store, posts_path, positions=positions, wall_lengths=lengths)
+        order = order.where(F.col("round_no") <= max_rounds)
+        pages = pages.join(order, ops.SNAPSHOT_KEYS, "left_semi")
+    positions = materialize(wall.wall_positions(pages, schemas.WALL_POST), "positions")
+    lengths = materialize(wall.wall_lengths(pages), "wall-lengths")
+    cursors = ops.cursors_by_snapshot(positions, ops.crawl_cursors(store.read()), lengths)
+    cursors = materialize(cursors.join(order, ops.SNAPSHOT_KEYS), "cursors-by-snapshot")
+    run_round(spark, root, None, store, posts_path, positions=positions, wall_lengths=lengths, cursors=cursors)
     return store.read()
 
 

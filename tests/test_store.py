@@ -151,6 +151,35 @@ def test_crawl_catchup_keeps_every_cursor_row(spark):
     assert final.count() == read_table(spark, SMALL, "communities").count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_catching_up_equals_single_rounds(spark, folder):
+    root, together, single = table_folder(folder), scratch_path(spark, "t-together"), scratch_path(spark, "t-single")
+    final = crawl_round.crawl_catchup(spark, root, together, max_rounds=3)
+    for n in (1, 2, 3):
+        crawl_round.crawl_round(spark, root, single, round_no=n)
+    assert rows(final) == rows(sink.CursorStore(spark, f"{single}/cursors").read())
+    assert rows(sink.read_posts(spark, f"{together}/posts")) == rows(sink.read_posts(spark, f"{single}/posts"))
+
+
+def test_many_snapshots_need_no_more_jobs(spark):
+    """Made-up walls: one post more in each snapshot, and a missing page in every fifth."""
+    def jobs(snapshots: int) -> int:
+        root = scratch_path(spark, "t-many")
+        spark.createDataFrame([("wall", "n", None, 1, "photo", True, 500)], schemas.COMMUNITIES).write.parquet(f"{root}/communities.parquet")
+        spark.createDataFrame([], schemas.POSTS).write.parquet(f"{root}/posts.parquet")
+        pages = [wall_page(n, list(range(500 + n, 0, -1)), int(n % 5 == 0), 600) for n in range(1, snapshots + 1)]
+        spark.createDataFrame(pages, schemas.WALL_PAGES).write.parquet(f"{root}/wall_pages.parquet")
+        spark.sparkContext.setJobGroup(root, "")
+        final = crawl_round.crawl_catchup(spark, root).first()
+        newest = snapshots - (snapshots % 5 == 0)
+        assert (final.offset, final.last_post_timestamp) == (1 + newest + 5 * (snapshots - snapshots // 5), 500 + newest)
+        found = len(spark.sparkContext.statusTracker().getJobIdsForGroup(root))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return found
+
+    assert jobs(24) <= jobs(4) + 10
+
+
 def test_replayed_link_batch_adds_nothing(spark):
     from feedlake.streaming.links import make_batch_writer
     target = scratch_path(spark, "t-replay")
