@@ -19,11 +19,12 @@ import re
 import threading
 import time
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.common import return_memory
@@ -36,6 +37,7 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _NO_PAIR = np.iinfo(np.int32).max
 CACHED_CHUNKS = 300_000
 IDLE_SECONDS = 3
+TEXTS_AT_ONCE = 256
 
 
 def byte_symbols() -> list[str]:
@@ -251,6 +253,26 @@ def encode_packed(text: Column, tokenizer: str) -> Column:
     return ids(text)
 
 
+def packed_in_portions(batches: Iterator[pa.RecordBatch], text: str, tokenizer: str, name: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with binary ids in column ``name`` instead of ``text``,
+    handed on as soon as a few texts are encoded."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            ids = pa.array(coder(tokenizer).encode(part.column(text).to_pylist()), type=pa.binary())
+            kept = [c for c in part.schema.names if c != text]
+            yield pa.RecordBatch.from_arrays([*map(part.column, kept), ids], names=[*kept, name])
+        return_memory()
+
+
+def replace_by_packed_ids(rows: DataFrame, text: str, tokenizer: str, name: str) -> DataFrame:
+    """``rows`` with the ids of :func:`encode_packed` as last column ``name`` instead of
+    ``text``.  Neither Spark nor the worker holds the texts and ids of a whole batch
+    beside each other, as they must where ids are one column among others."""
+    schema = rows.drop(text).schema.add(name, "binary")
+    return rows.mapInArrow(lambda batches: packed_in_portions(batches, text, tokenizer, name), schema)
+
+
 def decode(ids: Column, tokenizer: str) -> Column:
     """The text that an array of ids stands for; null stays null.  Bytes that are
     not UTF-8 become replacement characters."""

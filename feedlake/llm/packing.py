@@ -115,7 +115,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     """
     kept = [c for c in docs.columns if c not in (text, "piece", "start", "length", "tokens")]
     end = F.lit(bytearray(np.array([end_id], dtype="<u4").tobytes()))
-    ids = docs.select(*kept, F.concat(bpe.encode_packed(F.col(text), tokenizer), end).alias("_ids"))
+    ids = bpe.replace_by_packed_ids(docs.select(*kept, F.col(text).alias("_text")), "_text", tokenizer, "_ids")
+    ids = ids.withColumn("_ids", F.concat("_ids", end))
     n = (F.octet_length("_ids") / 4).cast("long")
     cut = ids.select("*", n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / capacity).cast("int"))).alias("piece"))
     start = F.col("piece").cast("long") * capacity

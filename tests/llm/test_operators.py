@@ -5,6 +5,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -47,6 +48,15 @@ def test_encoding_and_decoding_in_one_step_agree_with_both(odd):
         assert row.both.ids == row.ids and row.both.decoded == (row.text or "")
 
 
+def test_packed_ids_are_handed_on_in_portions():
+    path, texts = tokenizer("word_bpe_49k.json"), [f"text {i} of many" if i % 7 else None for i in range(1000)]
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(1000), "text": texts})
+    portions = list(bpe.packed_in_portions(iter([rows]), "text", path, "ids"))
+    assert max(p.num_rows for p in portions) <= bpe.TEXTS_AT_ONCE < 1000
+    assert [i for p in portions for i in p.column("doc_id").to_pylist()] == list(range(1000))
+    assert [i for p in portions for i in p.column("ids").to_pylist()] == bpe.coder(path).encode(texts)
+
+
 def test_an_idle_encoder_forgets_and_goes_on(monkeypatch):
     monkeypatch.setattr(bpe, "IDLE_SECONDS", 0.05)
     coder = bpe.BytePairCoder(tokenizer("byte_bpe_50k.json"))
