@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.common import connected_components, join_notes, local_components, temporary_table
@@ -175,11 +175,17 @@ def repeated_runs(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def _joined_windows(windows: DataFrame) -> DataFrame:
-    """Runs of the windows whose content is in several documents."""
-    first = (windows.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
-             .where("last > first.doc_id").select("content", "first"))
+    """Runs of the windows whose content is in several documents.
+
+    There may be about as many windows as words, so they are shuffled only once, and before
+    anything is added to them.
+    """
+    equal = Window.partitionBy("content")
+    shared = (windows.repartition("content")
+              .withColumns({"first": F.min(F.struct("doc_id", "start")).over(equal), "last": F.max("doc_id").over(equal)})
+              .where("last > first.doc_id"))
     removed = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
-    found = (windows.join(first, "content").groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id"), removed.alias("removed"))
+    found = (shared.groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id"), removed.alias("removed"))
              .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("w")))
     # Windows that overlap are one run: it begins where none before reaches, and ends where none follows.
     begins = F.filter("w", lambda x, i: (i == 0) | (x["start"] > F.get("w", i - 1)["end"]))
@@ -259,14 +265,20 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
         return cut_lineage(_clustered(found))
 
 
-def _clustered(found: DataFrame) -> DataFrame:
-    """Those of ``paragraphs`` whose cluster is in several documents."""
-    members = found.select("content", "bands").dropDuplicates(["content"]).select("content", F.explode("bands").alias("bucket"))
-    masked = [F.col("content").bitwiseXOR(F.lit(m)) for m in MASKS]
-    ends = [end(x).alias(f"l{i}{end.__name__}") for i, x in enumerate(masked) for end in (F.min, F.max)]
-    leaders = members.groupBy("bucket").agg(F.count("*").alias("n"), *ends).where("n > 1").select("bucket", "n", F.array(
-        *(F.col(f"l{i}{end}").bitwiseXOR(F.lit(m)) for i, m in enumerate(MASKS) for end in ("min", "max"))).alias("leaders"))
-    pairs = cut_lineage(members.join(leaders, "bucket").select("content", F.explode(F.array_distinct("leaders")).alias("leader"))
+def _bucket_members(found: DataFrame) -> DataFrame:
+    """``content`` and ``bucket`` of different ``paragraphs`` that share a bucket, with the
+    number ``n`` of its members and its ``leaders``, with which all are compared."""
+    members = found.select("content", "bands").dropDuplicates(["content"]).select("content", F.explode("bands").alias("bucket")).repartition("bucket")
+    bucket = Window.partitionBy("bucket")
+    leaders = [end(F.col("content").bitwiseXOR(F.lit(m))).over(bucket).bitwiseXOR(F.lit(m)) for m in MASKS for end in (F.min, F.max)]
+    return (members.select("content", "bucket", F.count("*").over(bucket).alias("n"), F.array(*leaders).alias("leaders"))
+            .where("n > 1").withColumn("leaders", F.array_distinct("leaders")))
+
+
+def _clusters(found: DataFrame, members: DataFrame) -> DataFrame:
+    """``content`` and ``component`` of the ``paragraphs`` that are similar to others, given
+    their ``_bucket_members``."""
+    pairs = cut_lineage(members.select("content", F.explode("leaders").alias("leader"))
                         .where("content <> leader").select(F.least("content", "leader").alias("a"), F.greatest("content", "leader").alias("b")).distinct())
     needed = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
     sets = cut_lineage(found.select("content", "shingles").join(needed, "content", "left_semi").dropDuplicates(["content"]))
@@ -277,8 +289,14 @@ def _clustered(found: DataFrame) -> DataFrame:
     edges = cut_lineage(edges)
     joined = connected_components(edges).withColumnRenamed("node", "content")
     # Of up to three members, each pair has a leader.
-    left = _links_left(members.join(leaders.where("n > 3").select("bucket"), "bucket"), joined, sets)
-    joined = connected_components(edges.union(left)).withColumnRenamed("node", "content")
+    left = _links_left(members.where("n > 3").select("content", "bucket"), joined, sets)
+    return connected_components(edges.union(left)).withColumnRenamed("node", "content")
+
+
+def _clustered(found: DataFrame) -> DataFrame:
+    """Those of ``paragraphs`` whose cluster is in several documents."""
+    with temporary_table(_bucket_members(found), "buckets") as members:
+        joined = cut_lineage(_clusters(found, members))
     spans = found.select("doc_id", "start", "end", "content").join(joined, "content", "left").withColumn(
         "cluster", F.coalesce("component", "content"))
     first = (spans.groupBy("cluster").agg(F.min(F.struct("doc_id", "start", "content")).alias("first"), F.max("doc_id").alias("last"))

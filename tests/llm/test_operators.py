@@ -178,6 +178,21 @@ def test_runs_of_words_across_lines_and_inside_longer_lines(spark):
     assert cut == {0: texts[0], 1: f"日本 {own[1]} \n{own[2]}", 2: texts[2], 3: own[5], 4: texts[4], 5: None}
 
 
+def test_windows_and_bucket_members_are_shuffled_once(spark, capsys):
+    def shuffles(rows, key):
+        rows.explain()
+        return capsys.readouterr().out.count(f"Exchange hashpartitioning({key}#")
+
+    windows = [(1, 0, 300, 7), (1, 6, 306, 8), (2, 40, 340, 7), (2, 46, 346, 8), (2, 52, 352, 9), (2, 400, 700, 9)]
+    runs = passages._joined_windows(spark.createDataFrame(windows, "doc_id long, start int, end int, content long"))
+    assert shuffles(runs, "content") == 1
+    assert {tuple(r) for r in runs.collect()} == {(1, 0, 306, 1, False), (2, 40, 346, 1, True)}
+    members = passages._bucket_members(spark.createDataFrame([(5, [1, 2]), (5, [1, 2]), (6, [1, 3]), (-7, [1, 4])], "content long, bands array<long>"))
+    assert shuffles(members, "bucket") == 1
+    assert {(r.content, r.bucket, r.n) for r in members.collect()} == {(5, 1, 3), (6, 1, 3), (-7, 1, 3)}
+    assert all({-7, 6} <= set(r.leaders) <= {-7, 5, 6} for r in members.collect())
+
+
 def test_terms_that_disclose_an_entity_are_removed(spark):
     texts = [f"note {i} by nightowl alias box{i}@mail.example then" for i in range(3)]
     texts += [f"filler{i} nightowl wrote to owl@mail.example about topic{i}" for i in range(5)] + ["wrote about nothing", None, ""] * 4
