@@ -1,11 +1,13 @@
 """Byte-pair encoding and decoding of whole texts as Spark columns.
 
-Texts are cut at white space into chunks that a tokenizer treats independently.
-Chunks a worker has not met are encoded together: the symbols of all their words
-lie in one flat array, and each merge round finds the lowest-ranked adjacent pair
-of every word by binary search over the sorted pair keys.  A bounded cache keeps
-the ids of chunks already met; it empties once a worker has other work, as workers
-outlive the job that filled it.
+Texts are cut into chunks that a tokenizer treats independently: at white space and,
+where the tokenizer drops that, between letters, digits and symbols too, so that a
+word is the same chunk whatever punctuation touches it.  Each different chunk of a
+few texts is looked up once.  Those a worker has not met are encoded together: the
+symbols of all their words lie in one flat array, and each merge round finds the
+lowest-ranked adjacent pair of every word by binary search over the sorted pair keys.
+A bounded cache keeps the ids of chunks already met; it empties once a worker has
+other work, as workers outlive the job that filled it.
 
 Null texts encode like empty ones, to no ids.
 """
@@ -19,7 +21,7 @@ import re
 import threading
 import time
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ from feedlake.llm.common import return_memory
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # The split pattern of byte-level tokenizers that keep white space.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SYMBOL, _LETTER, _DIGIT, _SPACE, _APOSTROPHE = range(5)
 _NO_PAIR = np.iinfo(np.int32).max
 CACHED_CHUNKS = 300_000
 IDLE_SECONDS = 3
@@ -49,6 +52,23 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+def _ends(lengths: Iterable[int]) -> np.ndarray:
+    """Where consecutive items of these lengths begin and end, from 0."""
+    return np.cumsum([0, *lengths], dtype=np.int64)
+
+
+@functools.cache
+def character_kinds() -> np.ndarray:
+    """For each code point whether split patterns take it for a letter, a digit, white
+    space, an apostrophe or another symbol."""
+    kinds = np.full(0x110000, _SYMBOL, dtype=np.uint8)
+    every = "".join(map(chr, itertools.chain(range(0xD800), range(0xE000, 0x110000))))
+    for pattern, kind in ((r"\p{L}+", _LETTER), (r"\p{N}+", _DIGIT), (r"[^\S\x1c-\x1f]+", _SPACE), ("'", _APOSTROPHE)):
+        for found in regex.finditer(pattern, every):
+            kinds[ord(found[0][0]):ord(found[0][-1]) + 1] = kind
+    return kinds
+
+
 class BytePairCoder:
     """Encoder and decoder for one tokenizer file (JSON, model type BPE)."""
 
@@ -65,14 +85,17 @@ class BytePairCoder:
         # Oniguruma's \s leaves out U+001C to U+001F.
         self._split = regex.compile(split.replace(r"[^\s\p{L}\p{N}]+", r"(?:[^\s\p{L}\p{N}]|[\x1c-\x1f])+"))
         symbols = byte_symbols()
-        self._inner = np.array([vocab.get(s, -1) for s in symbols], dtype=np.int64)
-        self._last = np.array([vocab.get(s + self.suffix, -1) for s in symbols], dtype=np.int64)
+        # Ids of single bytes: first those inside a word, then those at its end.
+        self._single = np.array([vocab.get(s + end, -1) for end in ("", self.suffix) for s in symbols], dtype=np.int64)
         self._size = max([*vocab.values(), *self.specials.values()]) + 1
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         keys = np.array([vocab[a] * self._size + vocab[b] for a, b in pairs], dtype=np.int64)
         merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
         order = np.argsort(keys, kind="stable")
         self._keys, self._ranks, self._by_rank = keys[order], order.astype(np.int32), merged
+        pairs_of_bytes = self._single[np.indices((512, 512)).reshape(2, -1).T.ravel()]
+        self._byte_ranks = self._rank(pairs_of_bytes, np.repeat(np.arange(512 * 512), 2),
+                                      np.arange(0, 2 * 512 * 512, 2)).reshape(512, 512)
         of_symbol = {s: b for b, s in enumerate(symbols)}
         self._bytes: list[bytes] = [b""] * self._size
         for token, i in vocab.items():
@@ -96,6 +119,10 @@ class BytePairCoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
+        return self.encode_to_arrow(texts).to_pylist()
+
+    def encode_to_arrow(self, texts: list[str | None]) -> pa.BinaryArray:
+        """The same as an Arrow array."""
         with self._in_use:
             if not self._watched:
                 self._watched = True
@@ -105,55 +132,89 @@ class BytePairCoder:
             finally:
                 self._last_used = time.monotonic()
 
-    def _encode(self, texts: list[str | None]) -> list[bytes]:
+    def _encode(self, texts: list[str | None]) -> pa.BinaryArray:
         if len(self._cache) > CACHED_CHUNKS:  # the chunks met first are the most frequent ones
             self._cache = dict(itertools.islice(self._cache.items(), CACHED_CHUNKS // 2))
-        parts = [self._chunks(t) if t else [] for t in texts]
-        cache = self._cache
-        self._learn(list(set(itertools.chain.from_iterable(parts)).difference(cache)))
-        return [b"".join(map(cache.__getitem__, chunks)) for chunks in parts]
+        parts, bounds = self._chunks([t or "" for t in texts])
+        # Python sees each different chunk once; Arrow finds them and puts their ids in order.
+        found = parts.dictionary_encode()
+        chunks = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self._cache.get, chunks))
+        new = [i for i, ids in enumerate(known) if ids is None]
+        self._learn([chunks[i] for i in new])
+        for i in new:
+            known[i] = self._cache[chunks[i]]
+        ids = pa.array(known, pa.binary()).take(found.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, dtype=np.int32)[bounds] if len(ids) else np.zeros(len(texts) + 1, dtype=np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), data])
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
-    def _chunks(self, text: str) -> list[str]:
-        if any(s in text for s in self.specials):
-            return [c for part in self._special_pattern.split(text) if part
-                    for c in ([part] if part in self.specials else self._plain_chunks(part))]
-        return self._plain_chunks(text)
-
-    def _plain_chunks(self, text: str) -> list[str]:
-        if self._lower_case:  # white space only separates
-            return self._normal(text).split(" ")
-        return _CHUNK.findall(text)
+    def _chunks(self, texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+        """Chunks of all texts in order, and where each text begins and ends among them."""
+        if any(s in text for s in self.specials for text in texts):
+            parts = [[p for p in self._special_pattern.split(text) if p] for text in texts]
+        else:
+            parts = [[text] for text in texts]
+        if self._lower_case:
+            return self._words(parts)
+        chunks = [[c for part in found for c in ([part] if part in self.specials else _CHUNK.findall(part))] for found in parts]
+        return pa.array(itertools.chain.from_iterable(chunks), pa.string()), _ends(map(len, chunks))
+
+    def _words(self, parts: list[list[str]]) -> tuple[pa.StringArray, np.ndarray]:
+        """Chunks where white space only separates: runs of letters, runs of symbols, single
+        digits.  What an apostrophe joins stays together, as split patterns know contractions."""
+        flat = [part if part in self.specials else self._normal(part) for found in parts for part in found]
+        ends = _ends(map(len, flat))
+        joined = "".join(flat)
+        codes = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32)
+        kind = character_kinds()[codes]
+        cut = np.ones(len(codes) + 1, dtype=bool)
+        cut[1:-1] = ((kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)) & (kind[1:] != _APOSTROPHE) & (kind[:-1] != _APOSTROPHE)
+        cut[ends] = True
+        for i in np.flatnonzero([part in self.specials for found in parts for part in found]):
+            cut[ends[i] + 1:ends[i + 1]] = False
+        at = np.flatnonzero(cut)
+        text_ends = np.searchsorted(at, ends[_ends(map(len, parts))])
+        data = joined.encode()
+        if len(data) > len(codes):  # from characters to bytes
+            at = np.append(np.flatnonzero(np.frombuffer(data, dtype=np.int8) >= -64), len(data))[at]
+        return pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)), text_ends
 
     @staticmethod
     def _normal(text: str) -> str:
         # Case is mapped character by character, so a final sigma is not special.
-        return unicodedata.normalize("NFC", text).replace("\n", " ").replace("Σ", "σ").lower()
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks together and keep their ids."""
-        found = list(map(self._split.findall, chunks))
-        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ids, lengths = self._merge([w.encode("utf-8", "replace") for words in found for w in words])
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])] * 4
+        # Letters alone are one word.
+        found = [[c] if c.isalpha() and c.isascii() else self._split.findall(c) for c in chunks]
+        ids, lengths = self._merge(pa.array(itertools.chain.from_iterable(found), pa.string()))
+        ends = np.append(0, np.cumsum(lengths))[_ends(map(len, found))] * 4
         flat, ends = ids.astype("<u4").tobytes(), ends.tolist()
         self._cache.update(zip(chunks, [flat[a:b] for a, b in itertools.pairwise(ends)]))
         for special, i in self.specials.items():
             if special in self._cache:
                 self._cache[special] = np.array([i], dtype="<u4").tobytes()
 
-    def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _merge(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in one array, and the number of ids of each word."""
-        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        raw = np.frombuffer(b"".join(words), dtype=np.uint8)
-        symbols = self._inner[raw]
-        last = np.cumsum(sizes) - 1
-        symbols[last] = self._last[raw[last]]
+        if not len(words):
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        _, ends, data = words.buffers()
+        sizes = np.diff(np.frombuffer(ends, dtype=np.int32)[:len(words) + 1]).astype(np.int64)
+        raw = np.frombuffer(data, dtype=np.uint8)[:sizes.sum()]
+        single = raw.astype(np.int64)
+        single[np.cumsum(sizes) - 1] += 256
         word = np.repeat(np.arange(len(words)), sizes)
-        symbols, word = symbols[symbols >= 0], word[symbols >= 0]
-        rank = self._rank(symbols, word, np.arange(len(symbols)))
+        symbols = self._single[single]
+        if (symbols < 0).any():
+            single, word, symbols = single[symbols >= 0], word[symbols >= 0], symbols[symbols >= 0]
+        rank = np.full(len(symbols), _NO_PAIR, dtype=np.int32)
+        rank[:-1] = np.where(word[1:] == word[:-1], self._byte_ranks[single[:-1], single[1:]], _NO_PAIR)
         done = []
         while len(symbols):
             first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
@@ -259,7 +320,7 @@ def packed_in_portions(batches: Iterator[pa.RecordBatch], text: str, tokenizer:
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
             part = batch.slice(start, TEXTS_AT_ONCE)
-            ids = pa.array(coder(tokenizer).encode(part.column(text).to_pylist()), type=pa.binary())
+            ids = coder(tokenizer).encode_to_arrow(part.column(text).to_pylist())
             kept = [c for c in part.schema.names if c != text]
             yield pa.RecordBatch.from_arrays([*map(part.column, kept), ids], names=[*kept, name])
         return_memory()

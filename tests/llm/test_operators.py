@@ -35,6 +35,24 @@ def test_encoding_equals_the_tokenizer(odd, name):
         assert row.ids == real.encode(row.text or "", add_special_tokens=False).ids
 
 
+def test_known_words_are_not_encoded_again_beside_punctuation(monkeypatch):
+    coder = bpe.BytePairCoder(tokenizer("word_bpe_49k.json"))
+    coder.encode(["some known words 1 2"])
+    merged, merge = [], coder._merge
+    monkeypatch.setattr(coder, "_merge", lambda words: merged.extend(words.to_pylist()) or merge(words))
+    coder.encode(['"Some, known (words)... 12,21\n'])
+    assert sorted(merged) == ['"', "(", ")...", ","]
+
+
+def test_words_are_cut_as_the_tokenizer_cuts_them():
+    path = tokenizer("word_bpe_49k.json")
+    texts = ["it's, 'sun' ''re l'été. don't've", "a1b22\t٣½c", "x\x1cy\u00a0z\u2028", "<|ENDOFTEXT|> a<|endoftext|>b's", "日本,語😀!", "", "(é)'ll"]
+    real, coder = Tokenizer.from_file(path), bpe.BytePairCoder(path)
+    for some in (texts, texts[:3], ["", None], []):
+        want = [real.encode(t or "", add_special_tokens=False).ids for t in some]
+        assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in coder.encode(some)] == want
+
+
 def test_decoding_returns_the_text(odd):
     path = tokenizer("byte_bpe_50k.json")
     ids = odd.select("text", bpe.encode(F.col("text"), path).alias("ids"))
